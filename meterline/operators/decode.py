@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.parsing import no_nan, parse_trip_time
+from meterline.functions.staging import evaluate_once, settle
 from meterline.schemas import NUMERIC_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
 _CORRUPT = "_corrupt_record"
@@ -24,39 +25,44 @@ def _string_valued(text: Column, key: str) -> Column:
     return text.rlike(f'"{key}"\\s*:\\s*"')
 
 
-def decode_columns(value: Column) -> tuple[Column, list[Column]]:
-    """(is_object, the nine decoded field columns) for a binary message value.
+def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "msg_offset"),
+                    with_object_flag: bool = False) -> DataFrame:
+    """One row per message: the ``keep`` columns and the nine decoded fields.
 
-    The record is parsed once against the fixed schema.  A second, untyped
-    parse only runs for the few values the first parse flags, to tell a JSON
-    object with a mistyped field from text that is not an object at all.
+    The value is parsed once against the fixed schema.  The parse sits in a
+    one-element ``inline`` generator: Catalyst pushes filters on the decoded
+    fields down through plain projections by copying the parse into every
+    predicate, but never below a generator, so each message is parsed
+    exactly once however many rules later test its fields.  A second,
+    untyped parse only runs for the few values the first parse flags, to
+    tell a JSON object with a mistyped field from text that is not an
+    object at all.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA)
-    is_object = (F.when(parsed.isNull(), F.lit(False))
-                 .when(parsed[_CORRUPT].isNull(), F.lit(True))
+    text = F.col("msg_value").cast("string")
+    parsed = evaluate_once(log, [*keep, "msg_value"], j=F.from_json(text, _PARSE_SCHEMA))
+    j = F.col("j")
+    is_object = (F.when(j.isNull(), F.lit(False))
+                 .when(j[_CORRUPT].isNull(), F.lit(True))
                  .otherwise(F.from_json(text, "map<string,string>").isNotNull()))
     fields = []
     for name in RECORD_FIELDS:
-        c = parsed[name]
+        c = j[name]
         if name in _TEXT_FIELDS:
             c = F.when(_string_valued(text, name), c)
         elif name in NUMERIC_FIELDS:
             c = no_nan(c)
         fields.append(F.when(is_object, c).alias(name))
-    return is_object, fields
-
-
-def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "msg_offset"),
-                    with_object_flag: bool = False) -> DataFrame:
-    """One row per message: the ``keep`` columns and the nine decoded fields."""
-    is_object, fields = decode_columns(F.col("msg_value"))
     extra = [is_object.alias("is_object")] if with_object_flag else []
-    return log.select(*keep, *fields, *extra)
+    return parsed.select(*keep, *fields, *extra)
 
 
 def parse_times(decoded: DataFrame) -> DataFrame:
-    """Add ``pickup_dt`` and ``dropoff_dt`` parsed from the decoded text."""
-    return (decoded
-            .withColumn("pickup_dt", parse_trip_time(F.col("pickup_datetime")))
-            .withColumn("dropoff_dt", parse_trip_time(F.col("dropoff_datetime"))))
+    """Add ``pickup_dt`` and ``dropoff_dt`` parsed from the decoded text.
+
+    The parse runs in a code-generated projection and the result is settled
+    behind a generator boundary, so the cleaning filters that test both
+    times read them instead of re-running the parse.
+    """
+    return settle(decoded
+                  .withColumn("pickup_dt", parse_trip_time(F.col("pickup_datetime")))
+                  .withColumn("dropoff_dt", parse_trip_time(F.col("dropoff_datetime"))))

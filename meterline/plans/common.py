@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.functions.staging import spread
 from meterline.operators.cleaning import conform_trips, derive_trip_values
 from meterline.operators.decode import decode_messages, parse_times
 from meterline.session import prepare_session
@@ -21,7 +22,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip message log of a data folder."""
     prepare_session(spark)
-    return read_log(spark, f"{data_dir.rstrip('/')}/trip_messages.parquet")
+    return spread(read_log(spark, f"{data_dir.rstrip('/')}/trip_messages.parquet"))
 
 
 def parsed_messages(log: DataFrame, keep: tuple[str, ...] = MESSAGE_KEYS,

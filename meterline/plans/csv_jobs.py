@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.staging import spread
 from meterline.functions.parsing import is_blank, parse_number, parse_trip_time
 from meterline.operators import ingest, maintenance, metrics
 from meterline.operators.cleaning import derive_trip_values
@@ -30,7 +31,7 @@ TRIP_TOPIC = "taxi-trips-raw"
 
 def scan_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows of both layouts under the canonical field names."""
-    frames = [csv_files.mapped_rows(table(spark, data_dir, name), layout)
+    frames = [csv_files.mapped_rows(spread(table(spark, data_dir, name)), layout)
               for layout, name in LAYOUT_TABLES]
     return frames[0].unionByName(frames[1])
 
