@@ -50,8 +50,11 @@ def check_hour(hour: int | None) -> int | None:
 
 
 def _tie_break(table: DataFrame, first: list[Column], skip: set[str]) -> list[Column]:
+    """Order keys: ``first``, then every other business column ascending
+    (nulls last), then ``id`` so that even exact copies come in one order."""
     rest = [F.col(c).asc_nulls_last() for c in table.columns if c not in skip]
-    return first + rest
+    last = [F.col("id").asc()] if "id" in table.columns else []
+    return first + rest + last
 
 
 def hourly_lookup(hourly: DataFrame, date_text: str | None = None, hour: int | None = None,
