@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.rounding import mean_half_up, round_half_up
 from meterline.schemas import DAILY_REVENUE, MONEY
+from meterline.session import shared_dir
 
 #: Relative standard deviation asked of HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.02
@@ -56,7 +57,11 @@ def hot_pickup_locations(trips: DataFrame, min_share: float = 0.01) -> DataFrame
     """Pickup locations holding at least ``min_share`` of all clean trips."""
     counts = (trips.groupBy(_location("pickup_location").alias("pickup_location"))
               .agg(F.count(F.lit(1)).alias("trips")))
-    total = trips.count()
+    # One row per location: small, so it is materialised once and the total
+    # is summed from it rather than by a second pass over the trips.
+    shared_dir(trips.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    total = counts.agg(F.sum("trips")).first()[0] or 0
     if total == 0:
         return counts.select("pickup_location", "trips",
                              F.lit(None).cast("double").alias("share")).limit(0)

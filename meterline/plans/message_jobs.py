@@ -93,15 +93,28 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(cleaning.kept_flag()).alias("clean"))
 
 
-def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Message values held more than once, with their publish-time range."""
-    return (message_log(spark, data_dir).groupBy("msg_value").agg(
+def repeated_values(log: DataFrame) -> DataFrame:
+    """Message values held more than once, with their publish-time range.
+
+    Values are compared byte for byte, but first a 64-bit hash of each value
+    is counted: only values whose hash repeats can repeat, so the exact
+    grouping shuffles those few candidates instead of every value.
+    """
+    hashed = log.select(F.xxhash64("msg_value").alias("h"), "msg_value", "publish_time")
+    candidates = (hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") >= 2).select("h"))
+    return (hashed.join(candidates, "h", "left_semi").groupBy("msg_value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("publish_time").alias("first_publish"),
         F.max("publish_time").alias("last_publish"))
         .where(F.col("copies") >= 2))
 
 
+def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message values held more than once, with their publish-time range."""
+    return repeated_values(message_log(spark, data_dir))
+
+
 def hourly_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics of the clean trips of the log."""
     return metrics.hourly_trip_stats(trip_values(message_log(spark, data_dir), ()))
