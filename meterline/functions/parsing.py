@@ -28,7 +28,15 @@ def strip_space(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True when a cell is null or holds only white space."""
-    return text.isNull() | (F.length(strip_space(text)) == 0)
+    return text.isNull() | text.rlike(r"(?U)^\s*$")
+
+
+def _trimmed_match(text: Column, pattern: str) -> Column:
+    """The text without surrounding white space if it then matches
+    ``pattern`` (anchored), else null: one regular-expression pass."""
+    body = pattern.removeprefix("^").removesuffix("$")
+    found = F.regexp_extract(text, rf"(?U)^\s*({body})\s*$", 1)
+    return F.when(found != "", found)
 
 
 def parse_number(text: Column) -> Column:
@@ -37,8 +45,7 @@ def parse_number(text: Column) -> Column:
     Blank cells, NA/NaN spellings, units, thousands separators and non-ASCII
     digits all give null.
     """
-    trimmed = strip_space(text)
-    return F.when(trimmed.rlike(NUMBER_TEXT), trimmed.try_cast("double"))
+    return _trimmed_match(text, NUMBER_TEXT).try_cast("double")
 
 
 def no_nan(value: Column) -> Column:
@@ -54,7 +61,7 @@ def parse_trip_time(text: Column) -> Column:
     ignored.  Built from its parts with ``try_make_timestamp_ntz`` so that no
     session time zone or daylight-saving gap can shift it.
     """
-    t = strip_space(text)
+    t = _trimmed_match(text, TIME_TEXT)
 
     def part(pos: int, n: int) -> Column:
         return F.substring(t, pos, n).cast("int")
@@ -62,7 +69,4 @@ def parse_trip_time(text: Column) -> Column:
     year, month, day = part(1, 4), part(6, 2), part(9, 2)
     hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
     in_range = ((year >= 1) & (hour < 24) & (minute < 60) & (second < 60))
-    return F.when(
-        t.rlike(TIME_TEXT) & in_range,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+    return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
