@@ -11,6 +11,9 @@ count, the mean in hundredths, rounded half away from zero, is
 
 from __future__ import annotations
 
+#: Unicode white space (RE2's \s covers only the ASCII part).
+_WS = (r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+       r"\x{205F}\x{3000}]")
 _NUMBERS = ["trip_distance", "pickup_location", "dropoff_location", "fare_amount",
             "tip_amount", "total_amount"]
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -25,7 +28,7 @@ def _num(field: str) -> str:
 
 
 def _time(field: str) -> str:
-    t = f"regexp_replace({field}, '^\\s+|\\s+$', '', 'g')"
+    t = f"regexp_replace({field}, '^{_WS}+|{_WS}+$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({t}, '{_TIME}') "
             f"THEN CAST(try_strptime(replace({t}, 'T', ' '), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END")
 
@@ -384,3 +387,136 @@ REFERENCE_SQL = {
     "hourly_lookup": HOURLY_LOOKUP_SQL,
     "recent_trips": RECENT_TRIPS_SQL,
 }
+
+# ---------------------------------------------------------------- CSV files
+
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _csv_number(cell: str) -> str:
+    m = f"regexp_extract({cell}, '^{_WS}*({_NUMBER}){_WS}*$', 1)"
+    return f"TRY_CAST(NULLIF({m}, '') AS DOUBLE)"
+
+
+def _blank(cell: str) -> str:
+    return f"({cell} IS NULL OR regexp_full_match({cell}, '{_WS}*'))"
+
+
+#: Both raw-row tables under the canonical field names (empty cell -> null).
+CSV_MAPPED_CTE = """
+WITH mapped AS (
+  SELECT source_file, line_no, 'lonlat' AS layout,
+    NULLIF(tpep_pickup_datetime, '') AS pickup_datetime,
+    NULLIF(tpep_dropoff_datetime, '') AS dropoff_datetime,
+    NULLIF(passenger_count, '') AS passenger_count, NULLIF(trip_distance, '') AS trip_distance,
+    NULLIF(pickup_longitude, '') AS pickup_location,
+    NULLIF(dropoff_longitude, '') AS dropoff_location,
+    NULLIF(fare_amount, '') AS fare_amount, NULLIF(tip_amount, '') AS tip_amount,
+    NULLIF(total_amount, '') AS total_amount
+  FROM yellow_csv_lonlat
+  UNION ALL
+  SELECT source_file, line_no, 'zone',
+    NULLIF(tpep_pickup_datetime, ''), NULLIF(tpep_dropoff_datetime, ''),
+    NULLIF(passenger_count, ''), NULLIF(trip_distance, ''), NULLIF(PULocationID, ''),
+    NULLIF(DOLocationID, ''), NULLIF(fare_amount, ''), NULLIF(tip_amount, ''),
+    NULLIF(total_amount, '')
+  FROM yellow_csv_zone
+)"""
+
+CSV_RECORDS_CTE = CSV_MAPPED_CTE + f""", kept AS (
+  SELECT * FROM mapped
+  WHERE NOT {_blank('pickup_datetime')} AND coalesce({_csv_number('fare_amount')} > 0, false)
+), records AS (
+  SELECT source_file, line_no, pickup_datetime,
+    coalesce(dropoff_datetime, '') AS dropoff_datetime,
+    TRY_CAST(trunc(coalesce({_csv_number('passenger_count')}, 0)) AS INTEGER) AS passenger_count,
+    {", ".join(f"coalesce({_csv_number(f)}, 0) AS {f}" for f in _NUMBERS)}
+  FROM kept
+)"""
+
+INGEST_PREFILTER_SQL = CSV_RECORDS_CTE + f"""
+SELECT source_file, line_no, {_csv_number('fare_amount')} AS fare FROM kept
+"""
+
+RECORD_DEFAULT_FILL_SQL = CSV_RECORDS_CTE + """
+SELECT * FROM records
+"""
+
+CSV_SCAN_MAPPED_SQL = CSV_MAPPED_CTE + """
+SELECT * FROM mapped
+"""
+
+_PROFILE_PARTS = []
+for _f in ["pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance",
+           "pickup_location", "dropoff_location", "fare_amount", "tip_amount", "total_amount"]:
+    _parsed = _time(_f) if _f in ("pickup_datetime", "dropoff_datetime") else _csv_number(_f)
+    _PROFILE_PARTS.append(
+        f"SELECT layout, '{_f}' AS field, COUNT(*) AS rows, "
+        f"COUNT(*) FILTER (WHERE {_blank(_f)}) AS missing, "
+        f"COUNT(*) FILTER (WHERE NOT {_blank(_f)} AND ({_parsed}) IS NULL) AS invalid "
+        f"FROM mapped GROUP BY layout")
+
+RAW_FIELD_PROFILE_SQL = CSV_MAPPED_CTE + "\n" + "\nUNION ALL\n".join(_PROFILE_PARTS)
+
+CSV_HOURLY_STATS_SQL = CSV_RECORDS_CTE + f""", decoded AS (
+  SELECT source_file AS partition_id, line_no AS msg_offset, NULL AS publish_time,
+    pickup_datetime, dropoff_datetime, passenger_count,
+    {", ".join(f"{f}, CAST(CAST({f} AS VARCHAR) AS DECIMAL(38, 10)) AS {f}_exact" for f in _NUMBERS)}
+  FROM records
+)""" + MESSAGES_CTE[MESSAGES_CTE.index("), parsed AS ("):].replace(
+    "), parsed AS (", ", parsed AS (", 1).replace(
+    "CASE WHEN NOT is_object THEN 'undecodable'\n         WHEN", "CASE WHEN", 1) + f"""
+SELECT pickup_date, pickup_hour, {_HOURLY_MEASURES}
+FROM clean GROUP BY pickup_date, pickup_hour
+"""
+
+CSV_HEADER_MAPPING_SQL = """
+WITH cols AS (
+  SELECT file_name, UNNEST(generate_series(1, len(string_split(header_line, ',')))) AS position,
+         string_split(header_line, ',') AS names
+  FROM landing_files WHERE header_line IS NOT NULL AND header_line <> ''
+), named AS (
+  SELECT file_name, CAST(position AS INTEGER) AS position,
+    CASE WHEN len(names[position]) >= 2 AND starts_with(names[position], '"')
+              AND ends_with(names[position], '"')
+         THEN names[position][2:len(names[position]) - 1] ELSE names[position] END AS source_column
+  FROM cols
+)
+SELECT file_name, position, source_column,
+  CASE WHEN contains(lower(source_column), 'pickup_datetime')
+         OR contains(lower(source_column), 'tpep_pickup') THEN 'pickup_datetime'
+       WHEN contains(lower(source_column), 'dropoff_datetime')
+         OR contains(lower(source_column), 'tpep_dropoff') THEN 'dropoff_datetime'
+       WHEN lower(source_column) IN ('passenger_count', 'trip_distance', 'fare_amount',
+                                     'tip_amount', 'total_amount') THEN lower(source_column)
+       WHEN lower(source_column) IN ('pulocationid', 'pickup_longitude') THEN 'pickup_location'
+       WHEN lower(source_column) IN ('dolocationid', 'dropoff_longitude') THEN 'dropoff_location'
+  END AS field
+FROM named
+"""
+
+CSV_HEADER_CHECK_SQL = "WITH mapping AS (" + CSV_HEADER_MAPPING_SQL + """
+), per_file AS (
+  SELECT file_name, COUNT(field) AS mapped, COUNT(DISTINCT field) AS fields,
+         bool_or(field = 'pickup_datetime') AS has_pickup, bool_or(field = 'fare_amount') AS has_fare
+  FROM mapping GROUP BY file_name
+)
+SELECT l.file_name,
+  CASE WHEN p.file_name IS NULL THEN 'missing_pickup'
+       WHEN p.mapped > p.fields THEN 'ambiguous'
+       WHEN NOT coalesce(p.has_pickup, false) THEN 'missing_pickup'
+       WHEN NOT coalesce(p.has_fare, false) THEN 'missing_fare'
+       ELSE 'ok' END AS status,
+  CAST(coalesce(p.fields, 0) AS INTEGER) AS mapped_fields
+FROM landing_files l LEFT JOIN per_file p USING (file_name)
+"""
+
+REFERENCE_SQL.update({
+    "csv_scan_mapped": CSV_SCAN_MAPPED_SQL,
+    "ingest_prefilter": INGEST_PREFILTER_SQL,
+    "record_default_fill": RECORD_DEFAULT_FILL_SQL,
+    "raw_field_profile": RAW_FIELD_PROFILE_SQL,
+    "csv_hourly_stats": CSV_HOURLY_STATS_SQL,
+    "csv_header_mapping": CSV_HEADER_MAPPING_SQL,
+    "csv_header_check": CSV_HEADER_CHECK_SQL,
+})
