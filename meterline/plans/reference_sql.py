@@ -520,3 +520,100 @@ REFERENCE_SQL.update({
     "csv_header_mapping": CSV_HEADER_MAPPING_SQL,
     "csv_header_check": CSV_HEADER_CHECK_SQL,
 })
+
+# ------------------------------------------------- more message and table queries
+
+HOURLY_STATS_SORTED_SQL = HOURLY_TRIP_STATS_SQL + "ORDER BY pickup_date, pickup_hour\n"
+
+MESSAGE_LOG_SNAPSHOT_READ_SQL = """
+SELECT partition_id, msg_offset, publish_time, msg_value FROM trip_messages
+"""
+
+REQUIRE_NONEMPTY_LOG_SQL = "SELECT COUNT(*) AS message_count FROM trip_messages"
+
+QUARANTINE_BAD_MESSAGES_SQL = MESSAGES_CTE + """
+SELECT partition_id, msg_offset, reason, msg_value FROM judged WHERE reason <> 'kept'
+"""
+
+CLEAN_TRIPS_FROM_MESSAGES_SQL = MESSAGES_CTE + f"""
+SELECT partition_id, msg_offset, pickup_dt, dropoff_dt, pickup_location, dropoff_location,
+  CAST(trip_distance AS DECIMAL(8, 2)) AS trip_distance,
+  CAST({_DURATION} AS DECIMAL(8, 2)) AS trip_duration_mins,
+  CAST(fare_amount AS DECIMAL(8, 2)) AS fare_amount,
+  CAST(tip_amount AS DECIMAL(8, 2)) AS tip_amount,
+  CAST(total_amount AS DECIMAL(8, 2)) AS total_amount,
+  passenger_count, pickup_date, pickup_hour
+FROM clean
+"""
+
+NEGATIVE_DURATION_TRIPS_SQL = MESSAGES_CTE + f"""
+SELECT partition_id, msg_offset, pickup_dt, dropoff_dt,
+  CAST({_DURATION} AS DECIMAL(8, 2)) AS trip_duration_mins
+FROM clean WHERE dropoff_dt <= pickup_dt
+"""
+
+MESSAGE_PUBLISH_LAG_SQL = MESSAGES_CTE + """
+, lags AS (
+  SELECT pickup_date, epoch_us(publish_time - pickup_dt) / 3600000000.0 AS lag FROM clean
+)
+SELECT pickup_date, COUNT(*) AS trips, MIN(lag) AS min_lag_hours, AVG(lag) AS avg_lag_hours,
+       MAX(lag) AS max_lag_hours
+FROM lags GROUP BY pickup_date
+"""
+
+HOURLY_LOOKUP_HOUR_ZERO_SQL = HOURLY_LOOKUP_SQL.replace(
+    "SELECT * FROM stored_hourly\n", "SELECT * FROM stored_hourly WHERE pickup_hour = 0\n"
+).replace("LIMIT 100", "LIMIT 1000")
+
+HOURLY_LOOKUP_FOR_DATE_SQL = HOURLY_LOOKUP_SQL.replace(
+    "SELECT * FROM stored_hourly\n",
+    "SELECT * FROM stored_hourly WHERE pickup_date = DATE '2019-03-10'\n"
+).replace("LIMIT 100", "LIMIT 1000")
+
+RECENT_TRIPS_ON_DATE_SQL = RECENT_TRIPS_SQL.replace(
+    "SELECT * FROM stored_trips\n",
+    "SELECT * FROM stored_trips WHERE pickup_date = DATE '2016-03-15'\n"
+).replace("LIMIT 50", "LIMIT 500")
+
+
+def _repeated(table: str) -> str:
+    return f"""
+  SELECT source_file, SUM(n) AS rows, COUNT(*) AS distinct_rows, SUM(n) - COUNT(*) AS repeated
+  FROM (SELECT COLUMNS(* EXCLUDE (line_no)), COUNT(*) AS n FROM {table} GROUP BY ALL)
+  GROUP BY source_file"""
+
+
+CSV_REPEATED_ROWS_SQL = (f"SELECT source_file, CAST(rows AS BIGINT) AS rows, distinct_rows, "
+                         f"CAST(repeated AS BIGINT) AS repeated FROM ("
+                         f"{_repeated('yellow_csv_lonlat')} UNION ALL "
+                         f"{_repeated('yellow_csv_zone')})")
+
+FILE_INGEST_MANIFEST_SQL = CSV_RECORDS_CTE + ", status AS (" + CSV_HEADER_CHECK_SQL.replace(
+    "WITH mapping AS (", "WITH mapping0 AS (", 1).replace("FROM mapping GROUP", "FROM mapping0 GROUP") + """
+), counts AS (
+  SELECT source_file, COUNT(*) AS rows_read FROM mapped GROUP BY source_file
+), published AS (
+  SELECT source_file, COUNT(*) AS kept FROM kept GROUP BY source_file
+)
+SELECT s.file_name, s.status, coalesce(c.rows_read, 0) AS rows_read,
+  CASE WHEN s.status = 'ok' THEN coalesce(p.kept, 0) ELSE 0 END AS rows_published,
+  coalesce(c.rows_read, 0) - CASE WHEN s.status = 'ok' THEN coalesce(p.kept, 0) ELSE 0 END
+    AS rows_dropped
+FROM status s LEFT JOIN counts c ON c.source_file = s.file_name
+LEFT JOIN published p ON p.source_file = s.file_name
+"""
+
+REFERENCE_SQL.update({
+    "hourly_stats_sorted": HOURLY_STATS_SORTED_SQL,
+    "message_log_snapshot_read": MESSAGE_LOG_SNAPSHOT_READ_SQL,
+    "require_nonempty_log": REQUIRE_NONEMPTY_LOG_SQL,
+    "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
+    "clean_trips_from_messages": CLEAN_TRIPS_FROM_MESSAGES_SQL,
+    "negative_duration_trips": NEGATIVE_DURATION_TRIPS_SQL,
+    "message_publish_lag": MESSAGE_PUBLISH_LAG_SQL,
+    "hourly_lookup_hour_zero": HOURLY_LOOKUP_HOUR_ZERO_SQL,
+    "hourly_lookup_for_date": HOURLY_LOOKUP_FOR_DATE_SQL,
+    "recent_trips_on_date": RECENT_TRIPS_ON_DATE_SQL,
+    "csv_repeated_rows": CSV_REPEATED_ROWS_SQL,
+    "file_ingest_manifest": FILE_INGEST_MANIFEST_SQL,
+})
