@@ -617,3 +617,60 @@ REFERENCE_SQL.update({
     "csv_repeated_rows": CSV_REPEATED_ROWS_SQL,
     "file_ingest_manifest": FILE_INGEST_MANIFEST_SQL,
 })
+
+# ---------------------------------------------------------- constraint check
+
+_TRIP_CHECKS = [
+    ("pickup_dt", "null", None), ("dropoff_dt", "null", None),
+    ("pickup_location", "int", "round_even(pickup_location_raw, 0)"),
+    ("dropoff_location", "int", "round_even(dropoff_location_raw, 0)"),
+    ("trip_distance", "dec", "trip_distance"), ("trip_duration_mins", "dec", _DURATION),
+    ("fare_amount", "dec", "fare_amount"), ("tip_amount", "dec", "tip_amount"),
+    ("total_amount", "dec", "total_amount"), ("passenger_count", "int", "passenger_count"),
+    ("pickup_date", "null", None), ("pickup_hour", "null", None),
+]
+_HOURLY_CHECKS = [
+    ("pickup_date", "null", None), ("pickup_hour", "null", None),
+    ("pickup_location", "int", "NULL"), ("trip_count", "none", None),
+    ("avg_fare", "dec", "avg_fare"), ("avg_tip", "dec", "avg_tip"),
+    ("avg_distance", "dec", "avg_distance"), ("avg_duration_mins", "dec", "avg_duration_mins"),
+    ("total_revenue", "dec12", "total_revenue"), ("avg_passengers", "dec4", "avg_passengers"),
+]
+
+
+def _check_rows(table: str, source: str, checks) -> list[str]:
+    out = []
+    for col, kind, expr in checks:
+        none = "COUNT(*) FILTER (WHERE false)"
+        required = ("pickup_dt", "dropoff_dt", "pickup_date", "pickup_hour")
+        nulls = f"COUNT(*) FILTER (WHERE {col} IS NULL)" if col in required else none
+        limit = {"dec": "1000000", "dec12": "10000000000", "dec4": "100"}.get(kind)
+        if limit:
+            rng = f"COUNT(*) FILTER (WHERE abs({expr}) >= {limit})"
+        elif kind == "int":
+            rng = f"COUNT(*) FILTER (WHERE {expr} < -2147483648 OR {expr} > 2147483647)"
+        else:
+            rng = none
+        out.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+                   f"CAST({nulls} AS BIGINT) AS null_violations, "
+                   f"CAST({rng} AS BIGINT) AS range_violations FROM {source}")
+    return out
+
+
+def _wide_hourly() -> str:
+    """Hourly means before narrowing (wide decimals), so overflow is counted."""
+    return _HOURLY_MEASURES.replace("AS DECIMAL(8, 2))", "AS DECIMAL(38, 2))").replace(
+        "AS DECIMAL(12, 2))", "AS DECIMAL(38, 2))").replace("AS DECIMAL(4, 2))", "AS DECIMAL(38, 2))")
+
+
+CONSTRAINT_VIOLATION_COUNTS_SQL = MESSAGES_CTE.replace(
+    "CAST(round_even(pickup_location, 0) AS INTEGER) AS pickup_location,",
+    "pickup_location AS pickup_location_raw,").replace(
+    "CAST(round_even(dropoff_location, 0) AS INTEGER) AS dropoff_location,",
+    "dropoff_location AS dropoff_location_raw,") + f""", wide_hourly AS (
+SELECT pickup_date, pickup_hour, {_wide_hourly()} FROM clean GROUP BY pickup_date, pickup_hour
+)
+""" + "\nUNION ALL\n".join(_check_rows("clean_trips", "clean", _TRIP_CHECKS)
+                           + _check_rows("hourly_aggregates", "wide_hourly", _HOURLY_CHECKS))
+
+REFERENCE_SQL["constraint_violation_counts"] = CONSTRAINT_VIOLATION_COUNTS_SQL

@@ -8,10 +8,10 @@ import os
 import duckdb
 import pytest
 
-from meterline.plans import analytics_jobs, csv_jobs, message_jobs, stored_jobs
+from meterline.plans import analytics_jobs, csv_jobs, load_jobs, message_jobs, stored_jobs
 from meterline.plans.reference_sql import REFERENCE_SQL
 
-MODULES = (message_jobs, analytics_jobs, stored_jobs, csv_jobs)
+MODULES = (message_jobs, analytics_jobs, stored_jobs, csv_jobs, load_jobs)
 # Queries whose stored-type narrowing overflows on the larger scales by design
 # (a planted trip whose dropoff is years before its pickup).
 OVERFLOWING = {"hourly_location_stats"}
