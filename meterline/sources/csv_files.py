@@ -101,12 +101,39 @@ def mapped_rows(raw: DataFrame, layout: str) -> DataFrame:
 def read_csv_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read headed CSV files of one layout as all-text rows with their origin.
 
+    No types are inferred, so no cell is lost to a wrong guess.
     ``enforceSchema`` is off, so files whose headers differ in order fail
-    instead of having their columns silently swapped.  ``line_no`` is not
-    known for plain CSV reads; rows carry the file name as ``source_file``.
+    instead of having their columns silently swapped.  Rows carry their file
+    as ``source_file``; ``line_no`` is null, as a split CSV read does not
+    know line numbers.
     """
     frame = (spark.read.option("header", True).option("inferSchema", False)
              .option("enforceSchema", False).option("mode", "PERMISSIVE")
              .csv(paths))
     return frame.withColumn("source_file", F.input_file_name()).withColumn(
         "line_no", F.lit(None).cast("long"))
+
+
+def csv_header_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file's header line (reads one line)."""
+    first = spark.read.text(path).limit(1).collect()
+    if not first:
+        return []
+    return [c[1:-1] if len(c) >= 2 and c.startswith('"') and c.endswith('"') else c
+            for c in first[0][0].split(",")]
+
+
+def read_csv_stream(spark: SparkSession, folder: str, columns: list[str],
+                    files_per_batch: int = 4) -> DataFrame:
+    """Stream headed CSV files of one layout landing in ``folder``.
+
+    ``columns`` is the layout's header (see :func:`csv_header_columns`);
+    every cell is read as text, and a file whose header differs fails the
+    batch instead of being read with shifted columns.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    stream = (spark.readStream.schema(schema).option("header", True)
+              .option("enforceSchema", False).option("maxFilesPerTrigger", files_per_batch)
+              .csv(folder))
+    return stream.withColumn("source_file", F.input_file_name()).withColumn(
+        "line_no", F.lit(None).cast("long"))
