@@ -674,3 +674,22 @@ SELECT pickup_date, pickup_hour, {_wide_hourly()} FROM clean GROUP BY pickup_dat
                            + _check_rows("hourly_aggregates", "wide_hourly", _HOURLY_CHECKS))
 
 REFERENCE_SQL["constraint_violation_counts"] = CONSTRAINT_VIOLATION_COUNTS_SQL
+
+HOURLY_STATS_DRIFT_SQL = MESSAGES_CTE + _HOURLY_CTE + """, latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pickup_date, pickup_hour
+                                 ORDER BY inserted_at DESC, id DESC) AS rn
+    FROM stored_hourly) WHERE rn = 1
+)
+SELECT coalesce(l.pickup_date, h.pickup_date) AS pickup_date,
+       coalesce(l.pickup_hour, h.pickup_hour) AS pickup_hour,
+       l.trip_count AS stored_trips, h.trip_count AS fresh_trips,
+       coalesce(h.trip_count, 0) - coalesce(l.trip_count, 0) AS trip_difference,
+       l.total_revenue AS stored_revenue, h.total_revenue AS fresh_revenue
+FROM latest l FULL OUTER JOIN hourly h
+  ON l.pickup_date = h.pickup_date AND l.pickup_hour = h.pickup_hour
+WHERE l.trip_count IS DISTINCT FROM h.trip_count
+   OR l.total_revenue IS DISTINCT FROM h.total_revenue
+"""
+
+REFERENCE_SQL["hourly_stats_drift"] = HOURLY_STATS_DRIFT_SQL

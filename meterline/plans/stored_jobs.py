@@ -75,3 +75,10 @@ def date_partitioned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.write_partitioned(table(spark, data_dir, "stored_trips")
                              .select(*STORED_TRIP_SCHEMA.fieldNames()), path, "overwrite")
     return tables.read_trips(spark, path)
+
+
+def hourly_stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date-hours whose latest stored statistics differ from the log's."""
+    from meterline.plans.message_jobs import hourly_trip_stats
+    latest = maintenance.hourly_latest_run(table(spark, data_dir, "stored_hourly"))
+    return maintenance.hourly_drift(latest, hourly_trip_stats(spark, data_dir))

@@ -143,3 +143,18 @@ def header_value(name: str) -> Column:
     """The text of one message header, by key."""
     hit = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
     return F.element_at(hit, 1)["value"].cast("string")
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish keyless messages (``msg_value``, optional ``headers``) to Kafka.
+
+    Every message is acknowledged by all in-sync replicas before the write
+    counts as done; Spark retries failed tasks, so a message may be sent
+    again after a failure, never lost.
+    """
+    cols = [F.col("msg_value").alias("value")]
+    if "headers" in messages.columns:
+        cols.append(F.col("headers"))
+    (messages.select(*cols).write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic)
+     .option("kafka.acks", "all").option("kafka.retries", "5").save())
