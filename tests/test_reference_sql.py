@@ -69,3 +69,26 @@ def test_overflow_is_an_error(spark, sf01):
             job(name)(spark, sf01).collect()
     with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         message_jobs.clean_trips_from_messages(spark, sf01).collect()
+
+
+ODD_QUERIES = ["stored_trip_duplicate_counts", "stored_trips_dedupe", "hourly_latest_run",
+               "hourly_vs_trips_reconciliation", "daily_summary_all", "recent_trips",
+               "hourly_lookup", "csv_repeated_rows", "raw_field_profile", "record_default_fill",
+               "file_ingest_manifest", "csv_header_check", "rejection_counts_by_reason",
+               "hourly_trip_stats", "duplicate_messages", "top_pickup_locations_per_day"]
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_matches_reference_sql_on_odd_rows(spark, odd_duck, name):
+    folder, con = odd_duck
+    assert _rows(job(name)(spark, folder).collect()) == _rows(con.sql(REFERENCE_SQL[name]).fetchall())
