@@ -100,3 +100,15 @@ def test_backfill_resumes_and_equals_one_load(spark, sf001, scratch):
     again = batch_load.rebuild_hourly_by_date(spark, log, f"{scratch}/h", f"{scratch}/done")
     for result in (first, again):
         assert result.exceptAll(full).count() == 0 and full.exceptAll(result).count() == 0
+
+
+def test_snapshot_ignores_messages_appended_later(spark, scratch):
+    folder = f"{scratch}/log"
+    logs.append_messages(_log(spark, [GOOD, GOOD]).select("msg_value"), folder, "trips")
+    snap = logs.snapshot_read(logs.read_log(spark, folder))
+    before = snap.count()
+    logs.append_messages(_log(spark, [GOOD]).select("msg_value"), folder, "trips")
+    assert snap.count() == before == 2
+    assert logs.snapshot_read(logs.read_log(spark, folder)).count() == 3
+    offsets = logs.read_log(spark, folder).select("partition_id", "msg_offset").distinct().count()
+    assert offsets == 3
