@@ -117,13 +117,9 @@ def append_messages(messages: DataFrame, path: str, topic: str,
     """
     spark = messages.sparkSession
     start = 0
-    try:
-        existing = spark.read.parquet(path)
-        last = existing.agg(F.max("msg_offset")).first()[0]
+    if path_exists(spark, path):
+        last = spark.read.parquet(path).agg(F.max("msg_offset")).first()[0]
         start = 0 if last is None else last + 1
-    except Exception as err:  # a missing folder means an empty log
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     if "headers" not in messages.columns:
         messages = messages.withColumn("headers", F.lit(None).cast(HEADERS_TYPE))
@@ -139,6 +135,14 @@ def append_messages(messages: DataFrame, path: str, topic: str,
     out.write.mode("append").parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def header_value(name: str) -> Column:
     """The text of one message header, by key."""
     hit = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))

@@ -17,6 +17,7 @@ from meterline.operators.cleaning import conform_trips, derive_trip_values
 from meterline.operators.decode import decode_messages, parse_times
 from meterline.schemas import HOURLY_STAT_COLUMNS, MESSAGE_LOG_SCHEMA
 from meterline.session import prepare_session, shared_dir
+from meterline.sources.message_log import path_exists
 
 MESSAGE_KEYS = ("partition_id", "msg_offset")
 
@@ -84,15 +85,12 @@ def update_hourly_stats(messages: DataFrame, out_path: str, checkpoint: str) ->
         changed = batch.select(*HOURLY_STAT_COLUMNS).persist()
         try:
             dates = changed.select("pickup_date").distinct()
-            try:
+            rows = changed
+            if path_exists(spark, out_path):
                 current = spark.read.parquet(out_path).select(*HOURLY_STAT_COLUMNS)
                 keep = (current.join(dates, "pickup_date", "left_semi")
                         .join(changed, ["pickup_date", "pickup_hour"], "left_anti"))
                 rows = keep.unionByName(changed).checkpoint(eager=True)
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
-                rows = changed
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("pickup_date").parquet(out_path))
         finally:
