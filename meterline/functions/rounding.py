@@ -44,21 +44,19 @@ def mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
     """``total / count`` rounded once, half away from zero, to ``scale`` places.
 
     ``total`` must be an exact decimal sum and ``count`` the number of
-    non-null values it summed; a zero count gives null.  The quotient is
-    found from an exact decimal remainder, so no intermediate rounding
+    non-null values it summed; a zero count gives null.  With ``A`` the
+    absolute total in units of ``10**-scale``, the rounded magnitude is the
+    exact integral quotient ``(2A + n) div 2n``, so no intermediate rounding
     happens at any scale.  The result is a wide ``decimal(38, scale)``; a
     stored type is applied later by :func:`round_half_up`, which is where a
     value too large for its column raises.
     """
-    whole = T.DecimalType(20, 0)
-    n = count.cast(whole)
-    shifted = F.abs(total) * F.lit(10 ** scale).cast(whole)
-    remainder = shifted % n
-    quotient = ((shifted - remainder) / n).cast(T.DecimalType(38, 0))
-    rounded = quotient + F.when(remainder * 2 >= n, 1).otherwise(0)
-    signed = F.when(total < 0, -rounded).otherwise(rounded)
+    n = count.cast(T.DecimalType(20, 0))
+    magnitude = F.call_function("div", F.abs(total) * F.lit(2 * 10 ** scale) + n, n * 2)
+    signed = F.when(total < 0, -magnitude).otherwise(magnitude)
     unit = F.lit(Decimal(1).scaleb(-scale))
-    return F.when(count > 0, (signed * unit).cast(T.DecimalType(38, scale)))
+    return F.when(count > 0, (signed.cast(T.DecimalType(38, 0)) * unit)
+                  .cast(T.DecimalType(38, scale)))
 
 
 def sum_to(total: Column, target: T.DecimalType) -> Column:

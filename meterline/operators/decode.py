@@ -63,6 +63,6 @@ def parse_times(decoded: DataFrame) -> DataFrame:
     behind a generator boundary, so the cleaning filters that test both
     times read them instead of re-running the parse.
     """
-    return settle(decoded
-                  .withColumn("pickup_dt", parse_trip_time(F.col("pickup_datetime")))
-                  .withColumn("dropoff_dt", parse_trip_time(F.col("dropoff_datetime"))))
+    return settle(decoded.select(
+        "*", parse_trip_time(F.col("pickup_datetime")).alias("pickup_dt"),
+        parse_trip_time(F.col("dropoff_datetime")).alias("dropoff_dt")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.rounding import exact, mean_half_up, round_half_up
-from meterline.schemas import DAILY_REVENUE, HOURLY_STAT_COLUMNS, MONEY, PASSENGERS, REVENUE
+from meterline.schemas import DAILY_REVENUE, MONEY, PASSENGERS, REVENUE
 
 _WHOLE = T.DecimalType(20, 0)
 _MEASURES = ["avg_fare", "avg_tip", "avg_distance", "avg_duration_mins",
@@ -62,7 +62,7 @@ def conform_hourly(values: DataFrame, keys: list[str] | None = None) -> DataFram
 
 def hourly_trip_stats(trips: DataFrame) -> DataFrame:
     """Count, means and revenue per pickup date and hour, as stored."""
-    return conform_hourly(hourly_stats_values(trips)).select(*HOURLY_STAT_COLUMNS)
+    return conform_hourly(hourly_stats_values(trips))
 
 
 def sorted_hourly(hourly: DataFrame) -> DataFrame:
