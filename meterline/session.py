@@ -15,6 +15,8 @@ SESSION_TIME_ZONE = "UTC"
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings every job needs to a session it may not own."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    # A value too large for its stored type must fail the job, not turn null.
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
