@@ -60,3 +60,22 @@ def test_csv_stream_publishes_each_file_once(spark, scratch):
     assert published.count() == 26
     assert published.select("msg_offset", "partition_id").distinct().count() == 26
     assert published.where(F.col("msg_key").isNotNull()).count() == 0
+
+
+def test_published_log_holds_exactly_the_filled_records(spark, sf001, scratch):
+    from meterline.plans import csv_jobs
+    published = csv_jobs.publish_csv(spark, sf001, f"{scratch}/log")
+    records = csv_jobs.record_default_fill(spark, sf001)
+    assert published.count() == records.count()
+    assert published.exceptAll(records.select(*published.columns)).count() == 0
+    log = spark.read.parquet(f"{scratch}/log")
+    assert log.where(F.col("msg_key").isNotNull()).count() == 0
+    assert log.select("partition_id", "msg_offset").distinct().count() == log.count()
+
+
+def test_manifest_accounts_for_every_row(spark, sf001):
+    from meterline.plans import csv_jobs
+    manifest = csv_jobs.file_ingest_manifest(spark, sf001)
+    total = sum(r["rows_read"] for r in manifest.collect())
+    assert total == csv_jobs.csv_scan_mapped(spark, sf001).count()
+    assert manifest.where(F.col("rows_read") != F.col("rows_published") + F.col("rows_dropped")).count() == 0
