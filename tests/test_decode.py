@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from meterline.operators.decode import decode_messages, parse_times
 from meterline.operators.cleaning import rejection_reason
 
+# A made-up trip record; the tests below derive broken and mistyped variants of it.
 BASE = {"pickup_datetime": "2016-03-10 07:00:00", "dropoff_datetime": "2016-03-10 07:10:00",
         "passenger_count": 1, "trip_distance": 2.5, "pickup_location": -73.98,
         "dropoff_location": -73.5, "fare_amount": 10.0, "tip_amount": 2.0, "total_amount": 12.8}

@@ -9,6 +9,7 @@ from meterline.plans import batch_load, table_updates
 from meterline.sources import message_log as logs
 from meterline.sources import stored_tables as tables
 
+# A made-up clean trip used to build small logs.
 GOOD = {"pickup_datetime": "2016-03-10 07:00:00", "dropoff_datetime": "2016-03-10 07:10:00",
         "passenger_count": 1, "trip_distance": 2.5, "pickup_location": 132,
         "dropoff_location": 5, "fare_amount": 10.0, "tip_amount": 2.0, "total_amount": 12.8}
