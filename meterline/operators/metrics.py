@@ -21,12 +21,14 @@ _MEASURES = ["avg_fare", "avg_tip", "avg_distance", "avg_duration_mins",
              "total_revenue", "avg_passengers"]
 
 
-def hourly_stats_values(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def hourly_stats_values(trips: DataFrame, keys: list[str] | None = None,
+                        extra: list | tuple = ()) -> DataFrame:
     """Hourly statistics as wide decimals, before narrowing to stored types.
 
     ``trips`` comes from :func:`meterline.operators.cleaning.derive_trip_values`.
     Tips and totals that are null are skipped; with none left the value is
-    null.
+    null.  ``extra`` aggregates (aliased columns) are computed in the same
+    pass and kept.
     """
     keys = keys or ["pickup_date", "pickup_hour"]
     sums = trips.groupBy(*keys).agg(
@@ -37,7 +39,9 @@ def hourly_stats_values(trips: DataFrame, keys: list[str] | None = None) -> Data
         F.sum("trip_seconds").alias("sec_sum"),
         F.sum("exact_total").alias("total_sum"),
         F.sum("passenger_count").alias("pax_sum"), F.count("passenger_count").alias("pax_n"),
+        *extra,
     )
+    extra_names = sums.columns[len(sums.columns) - len(extra):]
     return sums.select(
         *keys, "trip_count",
         mean_half_up(F.col("fare_sum"), F.col("fare_n")).alias("avg_fare"),
@@ -47,6 +51,7 @@ def hourly_stats_values(trips: DataFrame, keys: list[str] | None = None) -> Data
         .alias("avg_duration_mins"),
         F.col("total_sum").try_cast(T.DecimalType(38, 2)).alias("total_revenue"),
         mean_half_up(F.col("pax_sum").cast(_WHOLE), F.col("pax_n")).alias("avg_passengers"),
+        *extra_names,
     )
 
 
