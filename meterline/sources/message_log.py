@@ -36,7 +36,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_kafka_log(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def read_kafka_log(spark: SparkSession, servers: str, topic: str,
+                   min_partitions: int | None = None) -> DataFrame:
     """Read a Kafka topic as a log table, with end offsets fixed at the start.
 
     The latest offset of each partition is looked up once and passed to the
@@ -50,11 +51,15 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str) -> DataFrame:
              .option("endingOffsets", "latest").load())
     ends = {str(r["partition"]): r["last"] + 1 for r in
             probe.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
-    raw = (spark.read.format("kafka")
-           .option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", "earliest")
-           .option("endingOffsets", json.dumps({topic: ends})).load())
+    reader = (spark.read.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", "earliest")
+              .option("endingOffsets", json.dumps({topic: ends})))
+    if min_partitions:
+        # Split large topic partitions into several Spark tasks.
+        reader = reader.option("minPartitions", str(min_partitions))
+    raw = reader.load()
     return raw.select(
         F.col("topic"), F.col("partition").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
