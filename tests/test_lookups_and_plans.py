@@ -89,3 +89,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<pickup_date:date,trip_count:bigint,avg_fare:decimal(8,2)," \
            "total_revenue:decimal(12,2)>" in plan
     assert F is not None
+
+
+def test_hourly_statistics_parse_each_message_once_and_shuffle_partial_sums(spark, sf001):
+    from meterline.operators import metrics
+    from meterline.plans.common import trip_values
+    from meterline.sources.message_log import read_log
+    log = read_log(spark, f"{sf001}/trip_messages.parquet")
+    plan = _plan(metrics.hourly_trip_stats(trip_values(log, ())))
+    generate = [line for line in plan.splitlines() if "Generate inline" in line and "from_json" in line]
+    assert len(generate) == 1
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert all("from_json" not in line for line in filters)
+    assert "partial_sum" in plan and plan.count("Exchange hashpartitioning") == 1
