@@ -24,13 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import tables
-from meterline.llm.tokens import TextEncoder
+from meterline.llm.tokens import encoder
 
 END_OF_TEXT = 2
 #: Pieces packed together.
 BLOCK_PIECES = 8192
-#: Texts tokenized together.
-TEXTS_TOGETHER = 256
 
 
 @dataclass(frozen=True)
@@ -93,20 +91,19 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, most_tokens: int,
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(shared.value), np.array([END_OF_TEXT], "<u4").tobytes()
+        encode, end = encoder(shared.value).encode, np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
-            for low in range(0, len(batch), TEXTS_TOGETHER):
-                part, rows = batch.iloc[low:low + TEXTS_TOGETHER], []
-                for doc_id, ids in zip(part.doc_id, encoder.encode(part.text.tolist())):
-                    ids += end
-                    n = len(ids) // 4
-                    cuts = [0, *range(n % most_tokens or most_tokens, n + 1, most_tokens)]
-                    for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                        own = ids[4 * start:4 * stop]
-                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(own),
-                                     *([np.frombuffer(own, "<i4")] if keep_ids else [])))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
-                                   ).astype({"doc_id": "Int64"})
+            rows = []
+            for doc_id, text in zip(batch.doc_id, batch.text):
+                ids = encode(text) + end
+                n = len(ids) // 4
+                cuts = [0, *range(n % most_tokens or most_tokens, n + 1, most_tokens)]
+                for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+                    own = ids[4 * start:4 * stop]
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own),
+                                 *([np.frombuffer(own, "<i4")] if keep_ids else [])))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
+                               ).astype({"doc_id": "Int64"})
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), tables.text_or_empty("text").alias("text"))
     return texts.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -4,66 +4,79 @@ The tokenizers handled here split a text into words before merging, and a
 space always belongs to the word that follows it.  So a text can be cut before
 every space that a word follows without changing its ids, and the ids of the
 pieces, kept by word, are joined.
+
+A tokenizer is given as the JSON text of a ``tokenizers`` file.  Its vocabulary
+is handed to ``tiktoken``, which gives the same ids in a fraction of the time.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import re
-from itertools import accumulate, chain
+from array import array
+from functools import lru_cache
 
-import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
-#: Words whose ids a task remembers at most.
+#: Words whose ids a process remembers at most.
 REMEMBERED_WORDS = 600_000
 
 BEFORE_WORD = re.compile(r"(?= \S)")
 
+#: How the tokenizer cuts a text into words.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def vocabulary(tokenizer_json: str) -> dict[bytes, int]:
+    """The ids of the byte strings that a byte-level tokenizer file lists.
+
+    Such files write printable bytes as themselves and the others, in order,
+    as the characters from U+0100 on.  Special tokens are left out.
+    """
+    tokenizer = json.loads(tokenizer_json)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    special = {t["content"] for t in tokenizer["added_tokens"]}
+    return {bytes(map(byte_of.__getitem__, word)): i
+            for word, i in tokenizer["model"]["vocab"].items() if word not in special}
+
 
-class WordIds:
-    """Ids of ``prefix + word`` as little-endian unsigned 32-bit bytes."""
+class WordIds(dict):
+    """Ids of ``prefix + word`` as unsigned 32-bit bytes; None for a word whose
+    space belongs to the white space around it."""
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str) -> None:
-        self.tokenizer, self.prefix, self.known = tokenizer, prefix, {}
+    def __init__(self, encoding: tiktoken.Encoding, prefix: str) -> None:
+        super().__init__()
+        self.encode, self.prefix = encoding.encode_ordinary, prefix
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words not known yet, all in one call."""
-        missing = list(words - self.known.keys())
-        if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known, missing = {}, list(words)
-        encoded = self.tokenizer.encode_batch_fast([self.prefix + w for w in missing], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        ends = [4 * n for n in accumulate(map(len, ids))]
-        self.known.update((w, joined[a:b]) for w, a, b in zip(missing, [0, *ends], ends))
+    def __missing__(self, word: str) -> bytes | None:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        apart = self.prefix and (not word or word[0].isspace())
+        self[word] = ids = None if apart else array("I", self.encode(self.prefix + word)).tobytes()
+        return ids
 
 
 class TextEncoder:
-    """Encodes whole texts with a tokenizer given as its JSON text."""
+    """Encodes whole texts; strings of special tokens in them are ordinary text."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.first, self.following = WordIds(tokenizer, ""), WordIds(tokenizer, " ")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [text.split(" ") for text in texts]
-        distinct = set(chain.from_iterable(split))
-        if apart := {w for w in distinct if not w or w[0].isspace()}:
-            # These stand after a space that belongs to the white space around it.
-            split = [words if apart.isdisjoint(words[1:]) else cut_before_words(text)
-                     for text, words in zip(texts, split)]
-            distinct = set(chain.from_iterable(words[1:] for words in split))
-        self.first.learn({words[0] for words in split})
-        self.following.learn(distinct)
-        first, following = self.first.known, self.following.known
-        return [first[words[0]] + b"".join([following[w] for w in words[1:]]) for words in split]
-
-
-def cut_before_words(text: str) -> list[str]:
-    """The text cut before every space that a word follows, without that space."""
-    first, *rest = BEFORE_WORD.split(text)
-    return [first, *(piece[1:] for piece in rest)]
+        encoding = tiktoken.Encoding("words", pat_str=WORD_PATTERN, special_tokens={},
+                                     mergeable_ranks=vocabulary(tokenizer_json))
+        self.first, self.following = WordIds(encoding, ""), WordIds(encoding, " ")
+
+    def encode(self, text: str) -> bytes:
+        """The ids as unsigned 32-bit numbers."""
+        first, *words = text.split(" ")
+        ids = [self.following[w] for w in words]
+        if None in ids:
+            first, *pieces = BEFORE_WORD.split(text)
+            ids = [self.following[piece[1:]] for piece in pieces]
+        return self.first[first] + b"".join(ids)
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> TextEncoder:
+    """The process's encoder, which keeps its words from task to task."""
+    return TextEncoder(tokenizer_json)
