@@ -28,16 +28,3 @@ def settle(frame: DataFrame) -> DataFrame:
     values by any filter above, instead of being recomputed inside it.
     """
     return frame.select(F.inline(F.array(F.struct(*[F.col(c) for c in frame.columns]))))
-
-
-def spread(frame: DataFrame) -> DataFrame:
-    """Round-robin a frame that has fewer partitions than the cluster has cores.
-
-    A large input arrives in many file splits and is left alone; a small or
-    unsplittable file (one Parquet row group) would otherwise keep every
-    core but one idle through the CPU-heavy decoding that follows.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame

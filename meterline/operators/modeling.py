@@ -8,25 +8,25 @@ group-bys over the hourly history, so neither pulls trips to the driver.
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Share of trips held out for evaluation (chosen by a hash of the message key).
 TEST_SHARE = 0.2
-#: Durations beyond this many minutes are clipped when used as a feature.
-MAX_FEATURE_MINUTES = 300.0
+#: Weeks after which an hour's history counts half as much in the forecast.
+HALF_LIFE_WEEKS = 4
 
 
 def fare_features(trips: DataFrame) -> DataFrame:
-    """Model inputs: distance, clipped duration, cyclic hour and locations."""
-    minutes = F.least(F.greatest(F.col("trip_duration_mins").cast("double"), F.lit(0.0)),
-                      F.lit(MAX_FEATURE_MINUTES))
+    """Model inputs: distance, squashed duration, cyclic hour and locations."""
+    duration = F.col("trip_duration_mins").cast("double")
+    minutes = duration / (F.abs(duration) + 60)  # keeps the order of all durations, within -1 to 1
     angle = F.col("pickup_hour") * (2 * math.pi / 24)
     return trips.select(
         "partition_id", "msg_offset",
@@ -82,46 +82,39 @@ def hourly_history(log_hourly: DataFrame, stored_latest: DataFrame) -> DataFrame
     return fresh.unionByName(older)
 
 
-def last_active_date(history: DataFrame, min_share: float = 0.1):
-    """The latest date whose trips reach ``min_share`` of the median day.
+def seasonal_forecast(history: DataFrame, origin: date | None, days: int = 7) -> DataFrame:
+    """Forecast each hour of the ``days`` days after ``origin``.
 
-    Stray pickups far outside the busy period (clock errors) would otherwise
-    pick a forecast origin years away.
-    """
-    daily = history.groupBy("pickup_date").agg(F.sum("trip_count").alias("n"))
-    median = daily.agg(F.percentile_approx("n", 0.5)).first()[0]
-    if median is None:
-        return None
-    return daily.where(F.col("n") >= F.lit(min_share * median)).agg(
-        F.max("pickup_date")).first()[0]
-
-
-def seasonal_forecast(history: DataFrame, days: int = 7, weeks: int = 4) -> DataFrame:
-    """Forecast each hour of the ``days`` days after the last active date.
-
-    A forecast is the mean count of the same weekday and hour over the last
-    ``weeks`` weeks of history, an hour without trips counting as zero.
+    A forecast is the mean count of the same weekday and hour over the whole
+    history up to ``origin``, an hour without trips counting as zero.  Recent
+    weeks weigh more: a week's weight halves every ``HALF_LIFE_WEEKS``, so
+    stray pickups of long ago hardly matter.  Without an origin or history the
+    result is empty.
     """
     spark = history.sparkSession
-    origin = last_active_date(history)
-    if origin is None:
+    past = history.where(F.col("pickup_date") <= F.lit(origin))
+    start = past.agg(F.min("pickup_date")).first()[0]
+    if start is None:
         return spark.createDataFrame([], "forecast_date date, pickup_hour int, "
                                          "weekday int, predicted_trips double, history_days bigint")
-    start = origin - timedelta(days=7 * weeks - 1)
-    window = history.where(F.col("pickup_date").between(F.lit(start), F.lit(origin)))
-    days_per_weekday = (spark.range(7 * weeks)
+
+    def weight(day: str) -> Column:
+        weeks = F.floor(F.date_diff(F.lit(origin), F.col(day)) / 7)
+        return F.pow(F.lit(0.5), weeks / HALF_LIFE_WEEKS)
+
+    days_per_weekday = (spark.range((origin - start).days + 1)
                         .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("d"))
                         .groupBy((F.weekday("d") + 1).alias("weekday"))
-                        .agg(F.count(F.lit(1)).alias("history_days")))
-    sums = (window.withColumn("weekday", F.weekday("pickup_date") + 1)
-            .groupBy("weekday", "pickup_hour").agg(F.sum("trip_count").alias("total")))
+                        .agg(F.count(F.lit(1)).alias("history_days"), F.sum(weight("d")).alias("weights")))
+    sums = (past.withColumn("weekday", F.weekday("pickup_date") + 1)
+            .groupBy("weekday", "pickup_hour").agg(F.sum(F.col("trip_count") * weight("pickup_date")).alias("total")))
     slot = F.col("id").cast("int")
     targets = (spark.range(days * 24)
                .select(F.date_add(F.lit(origin), F.floor(slot / 24).cast("int") + 1)
                        .alias("forecast_date"), (slot % 24).alias("pickup_hour"))
                .withColumn("weekday", F.weekday("forecast_date") + 1))
-    return (targets.join(days_per_weekday, "weekday")
+    return (targets.join(days_per_weekday, "weekday", "left")
             .join(sums, ["weekday", "pickup_hour"], "left")
             .select("forecast_date", "pickup_hour", "weekday",
-                    (F.coalesce(F.col("total"), F.lit(0)) / F.col("history_days"))
-                    .alias("predicted_trips"), "history_days"))
+                    F.coalesce(F.col("total") / F.col("weights"), F.lit(0.0)).alias("predicted_trips"),
+                    F.coalesce("history_days", F.lit(0)).alias("history_days")))

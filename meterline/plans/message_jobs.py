@@ -73,7 +73,7 @@ def quarantine_messages(log: DataFrame, folder: str) -> DataFrame:
                 .where(F.col("reason") != "kept")
                 .select("partition_id", "msg_offset", "reason", "msg_value"))
     rejected.write.mode("append").partitionBy("reason").parquet(folder)
-    return (log.sparkSession.read.parquet(folder)
+    return (log.sparkSession.read.schema(rejected.schema).parquet(folder)
             .select("partition_id", "msg_offset", "reason", "msg_value"))
 
 

@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 from meterline.operators import ingest
 from meterline.session import prepare_session
 from meterline.sources import csv_files
+from meterline.sources.message_log import path_exists
 
-#: Offsets of one batch start at ``batch_id << BATCH_OFFSET_BITS``.
-BATCH_OFFSET_BITS = 44
 LOG_PARTITIONS = 4
+#: First log partition of each layout; no two layouts share one.
+FIRST_PARTITION = {"lonlat": 0, "zone": LOG_PARTITIONS}
 
 
 def landed_row_schema(columns: list[str]) -> T.StructType:
@@ -41,6 +42,16 @@ def read_landed_rows(spark: SparkSession, folder: str, schema: T.StructType,
             .parquet(folder))
 
 
+def next_offset(spark: SparkSession, log_path: str, batch_id: int) -> int:
+    """The offset after those of all batches before ``batch_id``; a batch that
+    is published again after a stop gets the same offsets as before."""
+    if not path_exists(spark, log_path):
+        return 0
+    earlier = spark.read.schema("msg_offset bigint, batch bigint").parquet(log_path).where(F.col("batch") < batch_id)
+    last = earlier.agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish_batches(rows: DataFrame, layout: str, landing: DataFrame, log_path: str,
                     checkpoint: str, topic: str) -> None:
     """Publish every landed file available now; stop when all are done.
@@ -55,8 +66,9 @@ def publish_batches(rows: DataFrame, layout: str, landing: DataFrame, log_path:
         records = ingest.default_fill(ingest.prefilter(mapped))
         messages = records.select(
             F.lit(topic).alias("topic"),
-            F.pmod(F.spark_partition_id(), F.lit(LOG_PARTITIONS)).cast("int").alias("partition_id"),
-            (F.lit(batch_id << BATCH_OFFSET_BITS) + F.monotonically_increasing_id()).alias("msg_offset"),
+            (F.pmod(F.spark_partition_id(), F.lit(LOG_PARTITIONS)) + FIRST_PARTITION[layout]).cast("int").alias("partition_id"),
+            (F.lit(next_offset(batch.sparkSession, f"{log_path}/layout={layout}", batch_id))
+             + F.monotonically_increasing_id()).alias("msg_offset"),
             F.localtimestamp().alias("publish_time"),
             F.lit(None).cast("binary").alias("msg_key"),
             ingest.encode_value().alias("msg_value"),
