@@ -26,7 +26,9 @@ HALF_LIFE_WEEKS = 4
 def fare_features(trips: DataFrame) -> DataFrame:
     """Model inputs: distance, squashed duration, cyclic hour and locations."""
     duration = F.col("trip_duration_mins").cast("double")
-    minutes = duration / (F.abs(duration) + 60)  # keeps the order of all durations, within -1 to 1
+    # Nearly linear for ordinary trips and levelling off beyond, without a cut-off;
+    # durations below zero, which are clock errors, stay close to zero.
+    minutes = F.when(duration >= 0, 1 + duration / (1 + duration / 300)).otherwise(F.exp(duration))
     angle = F.col("pickup_hour") * (2 * math.pi / 24)
     return trips.select(
         "partition_id", "msg_offset",
