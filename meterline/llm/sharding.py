@@ -63,11 +63,16 @@ def sides(n: int) -> tuple[int, int]:
 
 
 def walk_length(spark: SparkSession, n: int, seed: int) -> int:
-    """Passes after which every number below n has come back below n."""
+    """Passes after which every number below n has come back below n.
+
+    Numbers of the excess that come back to themselves first lie on a cycle
+    that no number below n enters, so they are left out.
+    """
     width, height = sides(n)
-    outside, passes = spark.range(n, width * height).withColumnRenamed("id", "at"), 1
+    outside, passes = spark.range(n, width * height).select(F.col("id").alias("began"), F.col("id").alias("at")), 1
     while not outside.isEmpty():
-        outside = tables.stage(permute(outside, "at", n, seed).filter(F.col("at") >= n), "walk")
+        moved = permute(outside, "at", n, seed)
+        outside = tables.stage(moved.filter((F.col("at") >= n) & (F.col("at") != F.col("began"))), "walk")
         passes += 1
     return passes
 
@@ -81,7 +86,7 @@ def assign_shards(rows: DataFrame, order_by: list[str], shards: int, seed: int =
     ``order_by`` are interchangeable.  An empty table gives an empty result.
     """
     numbered = number_rows(rows, order_by)
-    n = numbered.count()
+    n = max(1, numbered.count())  # the network needs a number to permute
     placed = numbered.withColumn("position", F.col("row_no"))
     for k in range(walk_length(rows.sparkSession, n, seed)):
         again = permute(placed.withColumn("next_position", F.col("position")), "next_position", n, seed)
