@@ -35,11 +35,16 @@ def test_mix_meets_its_targets(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = mixture.mix_sources(documents).collect()
     assert len(found) == len(rows) and all(0 <= r.copies <= 2 for r in found)
-    taken, targets = {}, {}
+    source_of = {k: source for k, text, source in rows if text}
+    taken, target_of = {}, {}
     for r in found:
-        taken[r.source_size, r.target] = taken.get((r.source_size, r.target), 0) + r.copies * r.size
-    assert all(abs(value - target) <= 0.01 * target + 1 and target <= 2 * size for (size, target), value in taken.items())
-    targets = sum(target for _, target in taken)
+        if r.size:
+            source = source_of[r.doc_id]
+            taken[source] = taken.get(source, 0) + r.copies * r.size
+            target_of[source] = r.target
+            assert r.target <= 2 * r.source_size
+    assert all(abs(taken[source] - target) <= 0.01 * target + 1 for source, target in target_of.items())
+    targets = sum(target_of.values())
     assert abs(targets - 1.5 * sum(r.size for r in found)) < 1e-6 * targets
     assert sorted(map(str, found)) == sorted(map(str, mixture.mix_sources(documents.repartition(7)).collect()))
     assert mixture.take_mix(documents).columns == documents.columns
