@@ -25,6 +25,8 @@ REASONS = ["undecodable", "bad_pickup", "bad_dropoff", "no_fare",
            "fare_not_positive", "bad_distance", "bad_passengers"]
 
 _WIDE_MONEY = T.DecimalType(38, 2)
+#: Larger measures are carried as this value, which no stored column can hold.
+_OVERSIZED = 1e10
 
 
 def complete_flag() -> Column:
@@ -71,29 +73,48 @@ def rejection_reason(is_object: Column) -> Column:
             .otherwise(F.lit("kept")))
 
 
+def _held(c: str) -> Column:
+    """A measure, with values beyond every stored column held at the limit."""
+    return (F.when(F.col(c) > _OVERSIZED, F.lit(_OVERSIZED))
+            .when(F.col(c) < -_OVERSIZED, F.lit(-_OVERSIZED)).otherwise(F.col(c)))
+
+
 def _money(c: str) -> Column:
     """A measure rounded half away from zero to 2 places, not yet narrowed.
 
     The cast goes through the shortest decimal text of the double, so a value
-    is rounded as written.  Values beyond any decimal become null here and
-    are caught by the constraint check.
+    is rounded as written.  An oversized value stays too large for its column,
+    so it is counted by the constraint check and raises when narrowed.
     """
-    return F.col(c).try_cast(_WIDE_MONEY)
+    return _held(c).cast(_WIDE_MONEY)
 
 
-def derive_trip_values(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def derive_trip_values(parsed: DataFrame, keep: tuple[str, ...] = (),
+                       checked_later: bool = False) -> DataFrame:
     """Clean trips with derived columns, before narrowing to stored types.
 
-    Keeps the rows passing every rule.  Adds the duration, pickup date and
-    hour, rounds measures to 2 places (wide decimals) and locations half to
-    even (as doubles), and keeps exact copies of the raw measures and the
-    whole-second duration for aggregates that must use the values as
-    written.
+    Keeps the rows passing every rule and adds :func:`trip_value_columns`.
+    """
+    return parsed.where(kept_flag()).select(*keep, *trip_value_columns(checked_later))
+
+
+def trip_value_columns(checked_later: bool = False) -> list[Column]:
+    """The values of a trip, from its decoded fields and parsed times.
+
+    The duration, pickup date and hour, measures rounded to 2 places (wide
+    decimals), locations rounded half to even (as doubles), and exact copies
+    of the raw measures and the whole-second duration for aggregates that must
+    use the values as written.  An exact copy that is beyond any decimal
+    raises, unless the caller counts oversized trips itself
+    (``checked_later``).
     """
     seconds = F.timestamp_diff("SECOND", F.col("pickup_dt"), F.col("dropoff_dt"))
-    return parsed.where(kept_flag()).select(
-        *keep,
-        "pickup_dt", "dropoff_dt",
+
+    def as_written(c: str) -> Column:
+        return exact(_held(c) if checked_later else F.col(c))
+
+    return [
+        F.col("pickup_dt"), F.col("dropoff_dt"),
         F.bround(F.col("pickup_location"), 0).alias("pickup_location"),
         F.bround(F.col("dropoff_location"), 0).alias("dropoff_location"),
         _money("trip_distance").alias("trip_distance"),
@@ -102,15 +123,15 @@ def derive_trip_values(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         _money("fare_amount").alias("fare_amount"),
         _money("tip_amount").alias("tip_amount"),
         _money("total_amount").alias("total_amount"),
-        "passenger_count",
+        F.col("passenger_count"),
         F.to_date("pickup_dt").alias("pickup_date"),
         F.hour("pickup_dt").alias("pickup_hour"),
         seconds.alias("trip_seconds"),
-        exact(F.col("fare_amount")).alias("exact_fare"),
-        exact(F.col("tip_amount")).alias("exact_tip"),
-        exact(F.col("trip_distance")).alias("exact_distance"),
-        exact(F.col("total_amount")).alias("exact_total"),
-    )
+        as_written("fare_amount").alias("exact_fare"),
+        as_written("tip_amount").alias("exact_tip"),
+        as_written("trip_distance").alias("exact_distance"),
+        as_written("total_amount").alias("exact_total"),
+    ]
 
 
 def conform_trips(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

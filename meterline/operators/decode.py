@@ -1,8 +1,9 @@
 """Decode message values into the nine typed trip fields, and parse times.
 
-Decoding is permissive: a field that is absent, null, NaN or of the wrong
-JSON type becomes null, other keys are ignored, and a value that is not a
-JSON object gives nine nulls.  ``passenger_count`` must be an integer literal.
+Decoding is permissive: a field that is absent, null, NaN, of the wrong JSON
+type or beyond a double's range becomes null, other keys are ignored, and a
+value that is not one JSON object gives nine nulls.  ``passenger_count`` must
+be an integer literal.
 """
 
 from __future__ import annotations
@@ -15,42 +16,52 @@ from meterline.functions.parsing import no_nan, parse_trip_time
 from meterline.functions.staging import evaluate_once, settle
 from meterline.schemas import NUMERIC_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 _TEXT_FIELDS = ("pickup_datetime", "dropoff_datetime")
 
+#: Text fields are parsed as variants, which remember the JSON type they had.
+_TYPED_RECORD = T.StructType([
+    T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else f.dataType)
+    for f in RECORD_SCHEMA.fields])
+_END_MARK = "end_of_message"
+_PARSE_SCHEMA = T.StructType([T.StructField("parts", T.ArrayType(
+    T.StructType(_TYPED_RECORD.fields + [T.StructField(_END_MARK, T.BooleanType())])))])
 
-def _string_valued(text: Column, key: str) -> Column:
-    """True when ``key`` is written with a JSON string value."""
-    return text.rlike(f'"{key}"\\s*:\\s*"')
+
+def _text_only(value: Column) -> Column:
+    """The text of a variant that holds a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
+def _finite(value: Column) -> Column:
+    """Null for NaN and infinities, which JSON has no numbers for."""
+    return F.when(F.abs(no_nan(value)) < float("inf"), value)
 
 
 def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "msg_offset"),
                     with_object_flag: bool = False) -> DataFrame:
     """One row per message: the ``keep`` columns and the nine decoded fields.
 
-    The value is parsed once against the fixed schema.  The parse sits in a
-    one-element ``inline`` generator: Catalyst pushes filters on the decoded
-    fields down through plain projections by copying the parse into every
-    predicate, but never below a generator, so each message is parsed
-    exactly once however many rules later test its fields.  A second,
-    untyped parse only runs for the few values the first parse flags, to
-    tell a JSON object with a mistyped field from text that is not an
-    object at all.
+    The value is parsed once against the fixed schema, as the first of two
+    array elements.  Text after the record breaks the array or keeps the second
+    element, an end mark, from its place, so only a value that is one JSON
+    object and nothing else decodes.
+    The parse sits in a one-element ``inline`` generator: Catalyst pushes
+    filters on the decoded fields down through plain projections by copying
+    the parse into every predicate, but never below a generator, so each
+    message is parsed exactly once however many rules later test its fields.
     """
-    text = F.col("msg_value").cast("string")
+    text = F.concat(F.lit('{"parts":['), F.col("msg_value").cast("string"), F.lit(f',{{"{_END_MARK}":true}}]}}'))
     parsed = evaluate_once(log, [*keep, "msg_value"], j=F.from_json(text, _PARSE_SCHEMA))
-    j = F.col("j")
-    is_object = (F.when(j.isNull(), F.lit(False))
-                 .when(j[_CORRUPT].isNull(), F.lit(True))
-                 .otherwise(F.from_json(text, "map<string,string>").isNotNull()))
+    parts = F.col("j")["parts"]
+    record = F.get(parts, F.lit(0))
+    is_object = F.coalesce((F.size(parts) == 2) & record.isNotNull() & F.get(parts, F.lit(1))[_END_MARK], F.lit(False))
     fields = []
     for name in RECORD_FIELDS:
-        c = j[name]
+        c = record[name]
         if name in _TEXT_FIELDS:
-            c = F.when(_string_valued(text, name), c)
+            c = _text_only(c)
         elif name in NUMERIC_FIELDS:
-            c = no_nan(c)
+            c = _finite(c)
         fields.append(F.when(is_object, c).alias(name))
     extra = [is_object.alias("is_object")] if with_object_flag else []
     return parsed.select(*keep, *fields, *extra)

@@ -69,3 +69,22 @@ def test_first_failing_rule(spark):
            .select(rejection_reason(F.col("is_object")).alias("reason")).collect()]
     assert got == ["kept", "undecodable", "bad_pickup", "bad_dropoff", "no_fare",
                    "fare_not_positive", "bad_distance", "bad_passengers", "kept"]
+
+
+def test_types_come_from_the_parsed_value(spark):
+    good = json.dumps(BASE)
+    values = [
+        json.dumps({**BASE, "fare_amount": "Infinity", "tip_amount": "3.5"}),
+        good.replace('"fare_amount": 10.0', '"fare_amount": 1e999'),
+        json.dumps({**BASE, "pickup_datetime": 5, "note": {"pickup_datetime": "2016-03-10 07:00:00"}}),
+        json.dumps({**BASE, "pickup_datetime": {"at": "x"}, "dropoff_datetime": ' "quoted" \u00e9 '}),
+        good + " and more", good + good, good + "}", good + "]", good + ', "a": 1', good + ", {}",
+        good + '], "a": [1', "  " + good + " \n", "", "null", "5",
+    ]
+    rows = _decode(spark, values)
+    assert rows[0]["fare_amount"] is None and rows[0]["tip_amount"] is None and rows[0]["total_amount"] == 12.8
+    assert rows[1]["fare_amount"] is None and rows[1]["is_object"]
+    assert rows[2]["pickup_datetime"] is None and rows[2]["dropoff_datetime"] == BASE["dropoff_datetime"]
+    assert rows[3]["pickup_datetime"] is None and rows[3]["dropoff_datetime"] == ' "quoted" \u00e9 '
+    assert [r["is_object"] for r in rows[4:]] == [False] * 7 + [True, False, False, False]
+    assert all(r["fare_amount"] is None for r in rows[4:11])

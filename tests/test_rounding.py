@@ -46,3 +46,11 @@ def test_empty_group_is_null(spark):
     df = spark.createDataFrame([(1, None)], "g int, x double")
     out = df.groupBy("g").agg(mean_half_up(F.sum(exact(F.col("x"))), F.count("x")).alias("m"))
     assert out.first()["m"] is None
+
+
+def test_digits_far_behind_the_point_do_not_round_twice(spark):
+    rows = [(1, 10.0049999999), (2, 10.004999999999999), (3, 10.005), (4, -10.0049999999), (5, 99999999.99)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    out = df.groupBy("g").agg(mean_half_up(F.sum(exact(F.col("x"))), F.count("x")).alias("m"))
+    assert {r["g"]: str(r["m"]) for r in out.collect()} == {
+        1: "10.00", 2: "10.00", 3: "10.01", 4: "-10.00", 5: "99999999.99"}
