@@ -36,26 +36,47 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def broker_offsets(spark: SparkSession, servers: str, topic: str) -> dict[int, tuple[int, int]]:
+    """First and end offset of every partition of a topic, empty ones included.
+
+    The brokers answer from their metadata; no message is read.
+    """
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.HashMap()
+    settings.put("bootstrap.servers", servers)
+    for role in ("key", "value"):
+        settings.put(f"{role}.deserializer", "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+    consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+    try:
+        partitions = jvm.java.util.ArrayList()
+        for info in consumer.partitionsFor(topic):
+            partitions.add(jvm.org.apache.kafka.common.TopicPartition(topic, info.partition()))
+        first, end = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+        return {p.partition(): (first[p], end[p]) for p in partitions}
+    finally:
+        consumer.close()
+
+
+def offset_options(topic: str, offsets: dict[int, tuple[int, int]]) -> dict[str, str]:
+    """Reader options for exactly the messages between fixed offsets.
+
+    Both ends name every partition, as the reader refuses a partial list.
+    """
+    return {option: json.dumps({topic: {str(p): bounds[end] for p, bounds in sorted(offsets.items())}})
+            for end, option in enumerate(("startingOffsets", "endingOffsets"))}
+
+
 def read_kafka_log(spark: SparkSession, servers: str, topic: str,
                    min_partitions: int | None = None) -> DataFrame:
-    """Read a Kafka topic as a log table, with end offsets fixed at the start.
+    """Read a Kafka topic as a log table, with its offsets fixed at the start.
 
-    The latest offset of each partition is looked up once and passed to the
-    real read as explicit ``endingOffsets``, so a recomputed task never sees
-    messages that arrived after the job began.
+    A recomputed task never sees messages that arrived after the job began,
+    and fails if retention has since deleted some that belong to it.
     """
-    probe = (spark.read.format("kafka")
-             .option("kafka.bootstrap.servers", servers)
-             .option("subscribe", topic)
-             .option("startingOffsets", "earliest")
-             .option("endingOffsets", "latest").load())
-    ends = {str(r["partition"]): r["last"] + 1 for r in
-            probe.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
     reader = (spark.read.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
-              .option("startingOffsets", "earliest")
-              .option("endingOffsets", json.dumps({topic: ends})))
+              .options(**offset_options(topic, broker_offsets(spark, servers, topic))))
     if min_partitions:
         # Split large topic partitions into several Spark tasks.
         reader = reader.option("minPartitions", str(min_partitions))
