@@ -277,7 +277,8 @@ WORDS_TOGETHER = 200_000
 
 def find_personal_data(documents: DataFrame, model: ShapeModel, text_column: str = "text") -> DataFrame:
     """Add ``personal``: ``exact`` and ``added`` spans (start, end, kind) of the
-    whole text, by code points.  Null and empty texts have none."""
+    whole text, by code points.  Null and empty texts have none.  A column named
+    ``personal`` is replaced."""
     spans = "array<struct<start:int,end:int,kind:string>>"
 
     def as_rows(found: list[Span]) -> list[dict]:

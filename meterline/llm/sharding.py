@@ -25,11 +25,12 @@ FEISTEL_ROUNDS = 6
 
 
 def number_rows(rows: DataFrame, order_by: list[str]) -> DataFrame:
-    """Add ``row_no``, gapless from 0 in the given order, without a global sort
-    in one task: rows are dealt by range, numbered within each range, and
-    moved up by the rows of the ranges before."""
+    """The rows as ``whole_row`` with ``row_no``, gapless from 0 in the given
+    order, without a global sort in one task: rows are dealt by range, numbered
+    within each range, and moved up by the rows of the ranges before."""
+    keys = [F.col(f"whole_row.`{c}`") for c in order_by]
     local = tables.stage(
-        rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        tables.with_whole_row(rows).repartitionByRange(*keys).sortWithinPartitions(*keys)
         .withColumn("local_no", F.monotonically_increasing_id()), "numbered")
     local = local.withColumn("range_no", F.shiftright("local_no", 33))
     # One row for each range, so as many as there were partitions.
@@ -38,8 +39,7 @@ def number_rows(rows: DataFrame, order_by: list[str]) -> DataFrame:
               .select("range_no", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
     within = F.col("local_no").bitwiseAND(F.lit((1 << 33) - 1))
     return (local.join(F.broadcast(starts), "range_no")
-            .withColumn("row_no", F.col("start") + within)
-            .drop("range_no", "local_no", "start"))
+            .select("whole_row", (F.col("start") + within).alias("row_no")))
 
 
 def permute(table: DataFrame, column: str, n: int, seed: int) -> DataFrame:
@@ -84,6 +84,7 @@ def assign_shards(rows: DataFrame, order_by: list[str], shards: int, seed: int =
     rows, their order by ``order_by``, the shard count and the seed, not on
     how the input is partitioned.  Null keys come first; rows equal in all of
     ``order_by`` are interchangeable.  An empty table gives an empty result.
+    Columns named ``shard`` or ``slot`` are replaced, all others are kept.
     """
     numbered = number_rows(rows, order_by)
     n = max(1, numbered.count())  # the network needs a number to permute
@@ -93,9 +94,9 @@ def assign_shards(rows: DataFrame, order_by: list[str], shards: int, seed: int =
         moves = F.lit(True) if k == 0 else F.col("position") >= n
         placed = (again.withColumn("position", F.when(moves, F.col("next_position"))
                                    .otherwise(F.col("position"))).drop("next_position"))
-    return (placed.withColumn("shard", (F.col("position") % shards).cast("int"))
-            .withColumn("slot", F.expr(f"position div {int(shards)}"))
-            .drop("row_no", "position"))
+    kept = [F.col(f"whole_row.`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]
+    return placed.select(*kept, (F.col("position") % shards).cast("int").alias("shard"),
+                         F.expr(f"position div {int(shards)}").alias("slot"))
 
 
 def shuffled_shards(spark: SparkSession, folder: str, shards: int = 16, seed: int = 2024) -> DataFrame:

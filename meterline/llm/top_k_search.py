@@ -111,10 +111,11 @@ def search(rows: DataFrame, k: int, slices: int = SLICES) -> DataFrame:
     ``rows`` has ``vec_id``, ``vector`` (array of int) and ``is_query``.
     Returns ``query_id, rank, vec_id, score``; ties go to the smaller id.  Rows
     with a null id or vector take no part, repeated rows count once, and only
-    vectors of the same length are compared.
+    vectors of the same length are compared.  Other columns are ignored.
     """
     most = k + 1  # a query's own vector is among the best found
-    rows = tables.stage(rows.filter("vec_id is not null and vector is not null").distinct()
+    rows = tables.stage(rows.filter("vec_id is not null and vector is not null")
+                        .groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query"))
                         .withColumn("dims", F.size("vector")), "vectors")
     ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")))
     classes = tables.stage(ranked.filter(F.col("place") <= most).groupBy("vector", "dims")

@@ -227,7 +227,8 @@ def score_texts(documents: DataFrame, model: ToxicityModel, text_column: str = "
 
     A passage is given by code point offsets and its significance.  Null and
     empty texts have no passages and get the score of a text without evidence.
-    Each whole text is read, whatever its length.
+    Each whole text is read, whatever its length.  A column named ``toxicity``
+    is replaced.
     """
 
     @F.pandas_udf(RESULT)

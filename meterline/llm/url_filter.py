@@ -97,18 +97,19 @@ def judge_urls(pages: DataFrame, url_column: str = "url", rules: tuple[Rule, ...
     """Add ``judged``: host, path, the longest fitting rule, the numbers of
     strict and soft terms, and the verdict: the rule's, else the vocabulary's.
 
-    Null and empty URLs have neither host nor terms and are allowed.
+    Null and empty URLs have neither host nor terms and are allowed.  A column
+    named ``judged`` is replaced, all others are kept.
     """
-    host, path = split_url(F.col(url_column))
+    url = F.col(f"whole_row.`{url_column}`")
+    host, path = split_url(url)
     by_rule = longest_rule(host, path, rules)
-    terms = vocabulary_hits(strict, soft)(F.coalesce(F.col(url_column), F.lit("")))
+    terms = vocabulary_hits(strict, soft)(F.coalesce(url, F.lit("")))
     blocked = (F.col("judged_terms.strict") > 0) | (F.col("judged_terms.soft") >= soft_limit)
     verdict = F.coalesce(by_rule["verdict"], F.when(blocked, "block").otherwise("allow"))
-    return (pages.withColumn("judged_terms", terms)
-            .withColumn("judged", F.struct(host.alias("host"), path.alias("path"), by_rule["rule"].alias("rule"),
-                                           verdict.alias("verdict"), F.col("judged_terms.strict").alias("strict_terms"),
-                                           F.col("judged_terms.soft").alias("soft_terms")))
-            .drop("judged_terms"))
+    judged = F.struct(host.alias("host"), path.alias("path"), by_rule["rule"].alias("rule"), verdict.alias("verdict"),
+                      F.col("judged_terms.strict").alias("strict_terms"), F.col("judged_terms.soft").alias("soft_terms"))
+    kept = [F.col(f"whole_row.`{c}`") for c in pages.columns if c.lower() != "judged"]
+    return tables.with_whole_row(pages).withColumn("judged_terms", terms).select(*kept, judged.alias("judged"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

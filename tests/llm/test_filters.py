@@ -43,10 +43,11 @@ def test_urls(spark):
              ("http://example.com/de/x", "example.com/de/", "block"), ("http://anet.org/en/", None, "allow"),
              ("http://casino.org/", None, "block"), ("http://casinos.org/", None, "allow"), ("http://free.org/win", None, "block"),
              ("http://free.org/free", None, "allow"), ("no address", None, "allow"), ("", None, "allow"), (None, None, "allow")]
-    pages = spark.createDataFrame([(k, url, "h") for k, (url, _, _) in enumerate(cases)], "page_id long, url string, host string")
+    pages = spark.createDataFrame([(k, url, "h") for k, (url, _, _) in enumerate(cases)], "page_id long, url string, judged_terms string")
     found = {r.page_id: r.judged for r in url_filter.judge_urls(pages).collect()}
     assert [(found[k].rule, found[k].verdict) for k in range(len(cases))] == [(rule, verdict) for _, rule, verdict in cases]
     assert (found[1].host, found[1].path) == ("x.net", "/q")
+    assert url_filter.judge_urls(pages).columns == [*pages.columns, "judged"]
 
 
 def test_exact_patterns():

@@ -30,6 +30,15 @@ def test_null_and_repeated_keys_get_places_too(spark):
     assert sorted((r.shard, r.slot) for r in sharding.assign_shards(rows, ["id"], 2).collect()) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
 
 
+def test_columns_of_any_name_survive_sharding(spark):
+    names = ["start", "position", "row_no", "range_no", "whole_row", "feistel_left", "shard"]
+    rows = spark.range(20).select("id", *[F.lit(k).alias(name) for k, name in enumerate(names)])
+    found = sharding.assign_shards(rows, ["id"], 4)
+    assert found.columns == ["id", *names[:-1], "shard", "slot"]
+    assert {tuple(r)[1:7] for r in found.collect()} == {(0, 1, 2, 3, 4, 5)}
+    assert sorted((r.shard, r.slot) for r in found.collect()) == sorted((k % 4, k // 4) for k in range(20))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, "word " * (1 + k % 50), ["a", "b", None][k % 3]) for k in range(600)] + [(None, None, "a"), (7, "", "c")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -1,6 +1,7 @@
 """Vector search against brute force, and chat formatting round trips."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from meterline.llm import chat_format, top_k_search
 
@@ -10,7 +11,8 @@ def test_search_equals_brute_force(spark):
     vectors = [rng.integers(-9, 10, 6).tolist() for _ in range(150)] + [[3, 1, 4, 1, 5, 9]] * 20
     rows = [(k, v, k % 10 == 0) for k, v in enumerate(vectors)]
     odd = [(None, vectors[0], True), (500, None, True), (160, vectors[160], True)]
-    table = spark.createDataFrame(rows + odd, "vec_id long, vector array<int>, is_query boolean")
+    table = (spark.createDataFrame(rows + odd, "vec_id long, vector array<int>, is_query boolean")
+             .withColumn("dims", F.monotonically_increasing_id()))
     expected = set()
     for query, own, asked in rows:
         others = sorted((-int(np.dot(own, v)), k) for k, v, _ in rows if k != query)
