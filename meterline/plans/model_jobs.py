@@ -28,7 +28,7 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shared_dir(spark)
     log = message_log(spark, data_dir)
-    log_hourly = metrics.hourly_trip_stats(trip_values(log, ()))
+    log_hourly = metrics.hourly_trip_stats(trip_values(log, ())).checkpoint(eager=True)
     stored = maintenance.hourly_latest_run(table(spark, data_dir, "stored_hourly"))
     history = modeling.hourly_history(log_hourly, stored).checkpoint(eager=True)
     published = log.agg(F.to_date(F.max("publish_time"))).first()[0]

@@ -9,8 +9,11 @@ exactly-once, so restarts neither lose nor repeat messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.operators import metrics
 from meterline.operators.cleaning import conform_trips, derive_trip_values
@@ -103,31 +106,59 @@ def update_hourly_stats(messages: DataFrame, out_path: str, checkpoint: str) ->
     query.awaitTermination()
 
 
-def hourly_stats_with_watermark(messages: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Hourly statistics emitted once per hour, after the watermark passes.
-
-    Trips whose pickup is older than the watermark (the latest pickup seen,
-    minus ``delay``) when they arrive are dropped; the state of an hour is
-    discarded once it has been emitted.
+def emit_hourly_with_watermark(messages: DataFrame, out_path: str, checkpoint: str,
+                               delay: timedelta = timedelta(hours=2)) -> None:
+    """Write each hour's statistics exactly once, when the watermark passes its end.
+
+    The watermark is the latest pickup seen, minus ``delay``.  Below
+    ``out_path``, ``trips`` holds every clean trip once; those that came after
+    their hour had been written are marked ``late`` and are in no statistics.
+    ``hourly`` holds the hours written.  Trips that are neither late nor in a
+    written hour are still open.  ``closed`` holds, for each batch, the time
+    before which all hours are written.
+
+    A batch writes folders of its own and replaces them when it is repeated
+    after a stop, so nothing is lost or written twice.
     """
-    values = derive_trip_values(parse_times(decode_messages(messages, ())))
-    # Watermarks need a zoned timestamp; the session is pinned to UTC, so
-    # the cast keeps the wall-clock pickup time unchanged.
-    timed = (values.withColumn("event_time", F.col("pickup_dt").cast("timestamp"))
-             .withWatermark("event_time", delay))
-    keyed = timed.withColumn("hour_window", F.window("event_time", "1 hour"))
-    stats = metrics.hourly_stats_values(keyed, ["hour_window"])
-    hourly = metrics.conform_hourly(stats, ["hour_window"])
-    start = F.col("hour_window.start").cast("timestamp_ntz")
-    return hourly.select(
-        F.to_date(start).alias("pickup_date"), F.hour(start).alias("pickup_hour"),
-        *[c for c in HOURLY_STAT_COLUMNS if c not in ("pickup_date", "pickup_hour")])
+    values = derive_trip_values(parse_times(decode_messages(messages, MESSAGE_KEYS)), MESSAGE_KEYS)
 
-
-def emit_hourly_with_watermark(messages: DataFrame, out_path: str, checkpoint: str,
-                               delay: str = "2 hours") -> None:
-    """Append each finished hour's statistics to ``out_path`` exactly once."""
-    query = (hourly_stats_with_watermark(messages, delay).writeStream.format("parquet")
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start(out_path))
+    def place(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        closed = closed_before(spark, out_path, batch_id - 1)
+        own = f"{out_path}/trips/batch={batch_id}"
+        (batch.withColumn("late", F.col("pickup_dt") < _wall_clock(closed))
+         .write.mode("overwrite").partitionBy("late", "pickup_date").parquet(own))
+        latest = spark.read.schema(batch.schema).parquet(own).agg(F.max("pickup_dt")).first()[0]
+        now_closed = closed
+        if latest is not None:
+            now_closed = max(closed, (latest - delay).replace(minute=0, second=0, microsecond=0))
+        closing = (placed_trips(spark, out_path, batch.schema)
+                   .where((F.col("batch") <= batch_id) & ~F.col("late"))
+                   .where(F.col("pickup_date").between(_wall_clock(closed).cast("date"), _wall_clock(now_closed).cast("date")))
+                   .where((F.col("pickup_dt") >= _wall_clock(closed)) & (F.col("pickup_dt") < _wall_clock(now_closed))))
+        metrics.hourly_trip_stats(closing).write.mode("overwrite").parquet(f"{out_path}/hourly/batch={batch_id}")
+        (spark.range(1).select(_wall_clock(now_closed).alias("closed_before"))
+         .write.mode("overwrite").parquet(f"{out_path}/closed/batch={batch_id}"))
+
+    query = (values.writeStream.option("checkpointLocation", checkpoint).foreachBatch(place)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def closed_before(spark: SparkSession, out_path: str, batch_id: int) -> datetime:
+    """The time before which all hours were written when a batch was done."""
+    if batch_id < 0:
+        return datetime(1, 1, 1)
+    return spark.read.parquet(f"{out_path}/closed/batch={batch_id}").first()[0]
+
+
+def placed_trips(spark: SparkSession, out_path: str, trip_schema: T.StructType) -> DataFrame:
+    """The trips that a watermarked stream has stored, with ``batch`` and ``late``."""
+    schema = T.StructType([*trip_schema.fields, T.StructField("batch", T.LongType()),
+                           T.StructField("late", T.BooleanType())])
+    return spark.read.schema(schema).parquet(f"{out_path}/trips")
+
+
+def _wall_clock(time: datetime) -> Column:
+    """A time without a zone; as text, it passes no zone on its way."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from meterline.operators import ingest, metrics
 from meterline.operators.cleaning import derive_trip_values
+from meterline.operators.conform import ConstraintError
 from meterline.operators.decode import parse_times
-from meterline.sources import csv_files
+from meterline.plans import csv_jobs
+from meterline.sources import csv_files, stored_tables
 from meterline.streaming import csv_ingest
 from tests.test_edge_csv import EDGE_CSV, EXPECTED_HOURLY, _hourly_tuples
 
@@ -79,3 +81,16 @@ def test_manifest_accounts_for_every_row(spark, sf001):
     total = sum(r["rows_read"] for r in manifest.collect())
     assert total == csv_jobs.csv_scan_mapped(spark, sf001).count()
     assert manifest.where(F.col("rows_read") != F.col("rows_published") + F.col("rows_dropped")).count() == 0
+
+
+def test_csv_load_stores_every_clean_trip_or_nothing(spark, sf001, sf01, scratch):
+    trips = csv_jobs.load_csv(spark, sf001, f"{scratch}/trips", f"{scratch}/hourly")
+    expected = csv_jobs.csv_hourly_stats(spark, sf001)
+    hourly = stored_tables.read_hourly(spark, f"{scratch}/hourly").select(*expected.columns)
+    assert hourly.exceptAll(expected).count() == 0 and expected.exceptAll(hourly).count() == 0
+    assert trips.count() == expected.agg(F.sum("trip_count")).first()[0]
+    stored = stored_tables.read_trips(spark, f"{scratch}/trips")
+    assert stored.select("id").distinct().count() == trips.count()
+    with pytest.raises(ConstraintError):  # the larger files hold durations beyond their column
+        csv_jobs.load_csv(spark, sf01, f"{scratch}/refused_trips", f"{scratch}/refused_hourly")
+    assert not stored_tables.table_exists(spark, f"{scratch}/refused_trips")

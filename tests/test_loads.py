@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from meterline.operators import maintenance, metrics
@@ -74,6 +75,17 @@ def test_empty_log_is_refused(spark, scratch):
                                     f"{scratch}/t", f"{scratch}/h")
 
 
+def test_appended_trips_leave_stored_rows_alone(spark, scratch):
+    batch_load.load_message_log(spark, _log(spark, [GOOD, GOOD]), f"{scratch}/t", f"{scratch}/h")
+    before = set(tables.read_trips(spark, f"{scratch}/t").collect())
+    after = table_updates.append_trips(spark, _log(spark, [GOOD, {**GOOD, "fare_amount": -1.0}, GOOD]), f"{scratch}/t").collect()
+    assert before < set(after) and len(after) == len({r.id for r in after}) == 4
+    assert all(r.inserted_at is not None for r in after)
+    with pytest.raises(ArithmeticException):
+        table_updates.append_trips(spark, _log(spark, [GOOD, {**GOOD, "fare_amount": 1e7}]), f"{scratch}/t")
+    assert tables.read_trips(spark, f"{scratch}/t").count() == 4
+
+
 def test_merge_new_trips_twice_inserts_nothing_the_second_time(spark, scratch):
     log = _log(spark, [GOOD, GOOD, {**GOOD, "tip_amount": None}])
     batch_load.load_message_log(spark, _log(spark, [GOOD]), f"{scratch}/t", f"{scratch}/h")
