@@ -134,11 +134,11 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in RECORD_FIELDS:
         c = F.col(f)
         parsed = parse_trip_time(c) if f in TIME_FIELDS else parse_number(c)
-        aggs += [F.count_if(is_blank(c)).alias(f"m_{f}"),
-                 F.count_if(~is_blank(c) & parsed.isNull()).alias(f"i_{f}")]
+        aggs += [F.count_if(is_blank(c)).alias(f"m_{f}"), F.count_if(parsed.isNull()).alias(f"n_{f}")]
     wide = mapped.groupBy("layout").agg(*aggs)
     cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"m_{f}").alias("missing"),
-                               F.col(f"i_{f}").alias("invalid")) for f in RECORD_FIELDS])
+                               # A missing cell never parses.
+                               (F.col(f"n_{f}") - F.col(f"m_{f}")).alias("invalid")) for f in RECORD_FIELDS])
     return (wide.select("layout", "rows", F.inline(cells))
             .select("layout", "field", "rows", "missing", "invalid"))
 

@@ -64,6 +64,36 @@ def test_csv_stream_publishes_each_file_once(spark, scratch):
     assert published.where(F.col("msg_key").isNotNull()).count() == 0
 
 
+def test_both_layouts_share_a_log_across_a_stop(spark, scratch, monkeypatch):
+    texts = {"lonlat": EDGE_CSV, "zone": EDGE_CSV.replace("pickup_longitude", "PULocationID").replace("dropoff_longitude", "DOLocationID")}
+    fill, calls = ingest.default_fill, []
+
+    def stop_once(rows):
+        calls.append(rows)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return fill(rows)
+
+    def run(layout):
+        folder = f"{scratch}/{layout}"
+        columns = csv_files.csv_header_columns(spark, f"{folder}/part0.csv")
+        csv_ingest.publish_batches(csv_files.read_csv_stream(spark, folder, columns, 1), layout, catalog, f"{scratch}/log",
+                                   f"{scratch}/checkpoint_{layout}", "trips")
+
+    for layout, text in texts.items():
+        for part in range(2):
+            _write(f"{scratch}/{layout}", f"part{part}.csv", text)
+    catalog = spark.createDataFrame([(f"file:{scratch}/{layout}/part{part}.csv", text.splitlines()[0])
+                                     for layout, text in texts.items() for part in range(2)], "file_name string, header_line string")
+    monkeypatch.setattr(ingest, "default_fill", stop_once)
+    with pytest.raises(Exception, match="stopped"):
+        run("lonlat")
+    for layout in texts:
+        run(layout)
+    published = spark.read.parquet(f"{scratch}/log")
+    assert published.count() == published.select("topic", "partition_id", "msg_offset").distinct().count() == 4 * 13
+
+
 def test_published_log_holds_exactly_the_filled_records(spark, sf001, scratch):
     from meterline.plans import csv_jobs
     published = csv_jobs.publish_csv(spark, sf001, f"{scratch}/log")
