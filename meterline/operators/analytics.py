@@ -9,7 +9,7 @@ row per task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.rounding import mean_half_up, round_half_up
@@ -221,3 +221,35 @@ def trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int | None = Non
     return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def quartiles(trips: DataFrame, column: str) -> DataFrame:
+    """Per ``miles``: the values of a column at a quarter and three quarters of the ranks.
+
+    Equal values are counted first, so a large group arrives as its distinct values.
+    """
+    group = Window.partitionBy("miles")
+    counted = trips.groupBy("miles", column).agg(F.count(F.lit(1)).alias("n")).select(
+        "miles", column, F.sum("n").over(group).alias("trips"),
+        F.sum("n").over(group.orderBy(column).rowsBetween(Window.unboundedPreceding, 0)).alias("rank"))
+
+    def value_at(quarters: int) -> Column:
+        return F.min(F.when(F.col("rank") * 4 >= F.col("trips") * quarters, F.col(column)))
+
+    return counted.groupBy("miles").agg(value_at(1).alias(f"q1_{column}"), value_at(3).alias(f"q3_{column}"))
+
+
+def implausible_trips(trips: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Trips whose duration or fare is far out of line with trips of as many miles.
+
+    Out of line is what lies more than three interquartile ranges outside the quartiles.
+    """
+    measures = {"trip_duration_mins": "duration_out", "fare_amount": "fare_out"}
+    trips = trips.select(*keys, F.floor("trip_distance").cast("int").alias("miles"),
+                         F.col("trip_duration_mins").cast("decimal(12,2)").alias("trip_duration_mins"),
+                         F.col("fare_amount").cast(MONEY).alias("fare_amount"))
+    judged = trips
+    for column, flag in measures.items():
+        low, high = F.col(f"q1_{column}"), F.col(f"q3_{column}")
+        # Clean trips are shorter than 200 miles, so there are at most 201 rows of quartiles.
+        judged = judged.join(F.broadcast(quartiles(trips, column)), "miles").withColumn(
+            flag, (F.col(column) < low - 3 * (high - low)) | (F.col(column) > high + 3 * (high - low)))
+    return judged.where("duration_out or fare_out").select(*keys, "miles", *measures, *measures.values())

@@ -127,3 +127,9 @@ def tumbling_15min_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips in one-hour pickup windows sliding every 15 minutes."""
     return analytics.sliding_hour_counts(_trips(spark, data_dir))
+
+
+def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with a duration or fare far out of line for their length."""
+    keys = ("topic", *MESSAGE_KEYS)
+    return analytics.implausible_trips(_trips(spark, data_dir, keys), keys)
