@@ -65,9 +65,9 @@ def conform_hourly(values: DataFrame, keys: list[str] | None = None) -> DataFram
                          *[round_half_up(F.col(m), types[m]).alias(m) for m in _MEASURES])
 
 
-def hourly_trip_stats(trips: DataFrame) -> DataFrame:
-    """Count, means and revenue per pickup date and hour, as stored."""
-    return conform_hourly(hourly_stats_values(trips))
+def hourly_trip_stats(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Count, means and revenue per pickup date and hour (or ``keys``), as stored."""
+    return conform_hourly(hourly_stats_values(trips, keys), keys)
 
 
 def sorted_hourly(hourly: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ exactly-once, so restarts neither lose nor repeat messages.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,38 +108,54 @@ def update_hourly_stats(messages: DataFrame, out_path: str, checkpoint: str) ->
     query.awaitTermination()
 
 
+def trip_layout() -> Column:
+    """The layout a trip was recorded in: zone ids are positive, and the
+    longitudes of the other layout are negative or, if unknown, 0."""
+    located = F.greatest("pickup_location", "dropoff_location") > 0
+    return F.when(located, F.lit("zone")).otherwise(F.lit("longitude"))
+
+
 def emit_hourly_with_watermark(messages: DataFrame, out_path: str, checkpoint: str,
-                               delay: timedelta = timedelta(hours=2)) -> None:
+                               delay: timedelta = timedelta(hours=2), reached: float = 0.97) -> None:
     """Write each hour's statistics exactly once, when the watermark passes its end.
 
-    The watermark is the latest pickup seen, minus ``delay``.  Below
-    ``out_path``, ``trips`` holds every clean trip once; those that came after
-    their hour had been written are marked ``late`` and are in no statistics.
-    ``hourly`` holds the hours written.  Trips that are neither late nor in a
-    written hour are still open.  ``closed`` holds, for each batch, the time
-    before which all hours are written.
+    Each layout has its own publisher, which can be years behind the other, so
+    each has a watermark and hours of its own.  The watermark is the time that
+    the share ``reached`` of a batch's pickups does not exceed, minus ``delay``;
+    single trips with a wrong date do not move it unless a batch is tiny.
+
+    Below ``out_path``, ``trips`` holds every clean trip once; those that came
+    after their hour had been written are marked ``late`` and are in no
+    statistics.  ``hourly`` holds the hours written, by ``layout``.  Trips that
+    are neither late nor in a written hour are still open.  ``closed`` holds,
+    for each batch and layout, the time before which all hours are written.
 
     A batch writes folders of its own and replaces them when it is repeated
     after a stop, so nothing is lost or written twice.
     """
-    values = derive_trip_values(parse_times(decode_messages(messages, MESSAGE_KEYS)), MESSAGE_KEYS)
+    values = (derive_trip_values(parse_times(decode_messages(messages, MESSAGE_KEYS)), MESSAGE_KEYS)
+              .withColumn("layout", trip_layout()))
 
     def place(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         closed = closed_before(spark, out_path, batch_id - 1)
         own = f"{out_path}/trips/batch={batch_id}"
-        (batch.withColumn("late", F.col("pickup_dt") < _wall_clock(closed))
+        late = _any_of((F.col("layout") == layout) & (F.col("pickup_dt") < _wall_clock(time))
+                       for layout, time in closed.items())
+        (batch.withColumn("late", late)
          .write.mode("overwrite").partitionBy("late", "pickup_date").parquet(own))
-        latest = spark.read.schema(batch.schema).parquet(own).agg(F.max("pickup_dt")).first()[0]
-        now_closed = closed
-        if latest is not None:
-            now_closed = max(closed, (latest - delay).replace(minute=0, second=0, microsecond=0))
+        now_closed = dict(closed)
+        for layout, time in (spark.read.schema(batch.schema).parquet(own).groupBy("layout")
+                             .agg(F.percentile_approx("pickup_dt", reached)).collect()):
+            passed = (time - delay).replace(minute=0, second=0, microsecond=0)
+            now_closed[layout] = max(closed.get(layout, passed), passed)
         closing = (placed_trips(spark, out_path, batch.schema)
                    .where((F.col("batch") <= batch_id) & ~F.col("late"))
-                   .where(F.col("pickup_date").between(_wall_clock(closed).cast("date"), _wall_clock(now_closed).cast("date")))
-                   .where((F.col("pickup_dt") >= _wall_clock(closed)) & (F.col("pickup_dt") < _wall_clock(now_closed))))
-        metrics.hourly_trip_stats(closing).write.mode("overwrite").parquet(f"{out_path}/hourly/batch={batch_id}")
-        (spark.range(1).select(_wall_clock(now_closed).alias("closed_before"))
+                   .where(_any_of(_between(layout, closed.get(layout, datetime(1, 1, 1)), time)
+                                  for layout, time in now_closed.items())))
+        (metrics.hourly_trip_stats(closing, ["layout", "pickup_date", "pickup_hour"])
+         .write.mode("overwrite").parquet(f"{out_path}/hourly/batch={batch_id}"))
+        (spark.createDataFrame(list(now_closed.items()), "layout string, closed_before timestamp_ntz")
          .write.mode("overwrite").parquet(f"{out_path}/closed/batch={batch_id}"))
 
     query = (values.writeStream.option("checkpointLocation", checkpoint).foreachBatch(place)
@@ -145,11 +163,22 @@ def emit_hourly_with_watermark(messages: DataFrame, out_path: str, checkpoint: s
     query.awaitTermination()
 
 
-def closed_before(spark: SparkSession, out_path: str, batch_id: int) -> datetime:
-    """The time before which all hours were written when a batch was done."""
+def closed_before(spark: SparkSession, out_path: str, batch_id: int) -> dict[str, datetime]:
+    """For each layout seen, the time before which all hours were written when a batch was done."""
     if batch_id < 0:
-        return datetime(1, 1, 1)
-    return spark.read.parquet(f"{out_path}/closed/batch={batch_id}").first()[0]
+        return {}
+    return dict(map(tuple, spark.read.parquet(f"{out_path}/closed/batch={batch_id}").collect()))
+
+
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(Column.__or__, conditions, F.lit(False))
+
+
+def _between(layout: str, start: datetime, end: datetime) -> Column:
+    """Trips of a layout from ``start`` to before ``end``; the dates prune folders."""
+    first, last = _wall_clock(start), _wall_clock(end)
+    return ((F.col("layout") == layout) & F.col("pickup_date").between(first.cast("date"), last.cast("date"))
+            & (F.col("pickup_dt") >= first) & (F.col("pickup_dt") < last))
 
 
 def placed_trips(spark: SparkSession, out_path: str, trip_schema: T.StructType) -> DataFrame:

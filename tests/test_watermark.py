@@ -15,11 +15,11 @@ FILES = (["2019-03-05 08:10:00", "2019-03-05 08:50:00"], ["2019-03-05 11:05:00"]
          [], ["2019-03-06 00:15:00"], ["2019-03-05 23:59:59", "2019-03-05 09:45:00"])
 
 
-def land(spark, folder, files, first=0):
+def land(spark, folder, files, first=0, location=1.0):
     for number, pickups in enumerate(files, first):
         rows = [("trips", 0, 10 * number + k, datetime(2019, 3, 6), None, bytearray(json.dumps(
             {"pickup_datetime": pickup, "dropoff_datetime": pickup, "passenger_count": 1, "trip_distance": 1.5,
-             "pickup_location": 1.0, "dropoff_location": 2.0, "fare_amount": 9.0, "tip_amount": 1.0, "total_amount": 10.0}).encode()))
+             "pickup_location": location, "dropoff_location": location, "fare_amount": 9.0, "tip_amount": 1.0, "total_amount": 10.0}).encode()))
             for k, pickup in enumerate(pickups)] or [("trips", 0, 10 * number, datetime(2019, 3, 6), None, bytearray(b"no trip"))]
         spark.createDataFrame(rows, MESSAGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
@@ -43,11 +43,11 @@ def test_a_stopped_stream_accounts_for_every_trip(spark, scratch, monkeypatch):
     land(spark, f"{scratch}/log", FILES[:4])
     calls, stats = [], metrics.hourly_trip_stats
 
-    def stop_once(trips):
+    def stop_once(trips, keys):
         calls.append(trips)
         if len(calls) == 2:
             raise RuntimeError("stopped")
-        return stats(trips)
+        return stats(trips, keys)
 
     monkeypatch.setattr(metrics, "hourly_trip_stats", stop_once)
     with pytest.raises(Exception, match="stopped"):
@@ -66,3 +66,15 @@ def test_one_large_batch_has_no_late_trips(spark, scratch):
     run(spark, scratch, 10)
     hours, late, open_trips = outcome(spark, scratch)
     assert not late and len(open_trips) == 2 and sum(hours.values()) == 6
+
+
+def test_layouts_years_apart_and_stray_dates_make_no_trip_late(spark, scratch):
+    for day in range(1, 4):
+        hours = [f"03-{day:02} {hour:02}:{minute}:00" for hour in range(24) for minute in (10, 40)]
+        land(spark, f"{scratch}/log", [[f"2019-{h}" for h in hours] + ["2030-01-01 00:00:00"]], 20 * day)
+        land(spark, f"{scratch}/log", [[f"2016-{h}" for h in hours]], 20 * day + 10, -73.9)
+    run(spark, scratch, 1)
+    trips = spark.read.parquet(f"{scratch}/out/trips")
+    assert trips.count() == 3 * 97 and trips.where(F.col("late").cast("boolean")).count() == 0
+    hours = spark.read.parquet(f"{scratch}/out/hourly")
+    assert hours.where("trip_count = 2").groupBy("layout").count().where("count >= 68").count() == 2
