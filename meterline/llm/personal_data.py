@@ -10,7 +10,8 @@ texts at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -254,20 +255,60 @@ PLAUSIBLE = {"email": lambda t: "@" in t and "." in t, "ip": is_ip, "card": is_c
              "phone": lambda t: 10 <= len(NO_DIGITS.sub("", t)) <= 15}
 
 
+#: Words that one item of a list spans at most.
+ITEM_WORDS = 16
+
+
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without the punctuation around it."""
+    own = text[start:end]
+    return start + len(own) - len(own.lstrip("\"'<[{,;:|")), end - len(own) + len(own.rstrip("\"'>]}.,;:|!?"))
+
+
+def list_items(text: str, words: list[tuple[int, int]], accepted: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """The accepted spans that cover most of the words of a list.
+
+    Among equal covers, the one whose items run over the fewest commas,
+    semicolons, bars and line ends is taken, and then the one with fewest items.
+    """
+    breaks = [0]  # before each word, the number of separators so far
+    for (_, end), (start, _) in zip(words, words[1:]):
+        breaks.append(breaks[-1] + (text[end - 1] in ",;|" or "\n" in text[end:start]))
+    best: list[tuple[tuple[int, int, int], int, tuple[int, int] | None]] = [((0, 0, 0), 0, None)]
+    for stop in range(1, len(words) + 1):
+        choices = [(best[stop - 1][0], stop - 1, None)]
+        for first in range(max(0, stop - ITEM_WORDS), stop):
+            span = trimmed(text, words[first][0], words[stop - 1][1])
+            if accepted(*span):
+                covered, crossed, items = best[first][0]
+                choices.append(((covered + stop - first, crossed - breaks[stop - 1] + breaks[first], items - 1), first, span))
+        best.append(max(choices, key=lambda choice: choice[0]))
+    found, at = [], len(words)
+    while at:
+        _, at, span = best[at]
+        found += [span] if span else []
+    return found[::-1]
+
+
 def field_spans(text: str, labels: np.ndarray, known: list[Span]) -> list[Span]:
-    """Spans of equally labelled words that are plausible and new."""
+    """Spans of equally labelled words that are plausible and new; words that
+    are not so as a whole are taken for a list of items."""
     places, found, at = np.flatnonzero(labels), [], 0
     words = [m.span() for m in re.finditer(r"\S+", text)]
+    # A span is new if all known ones that start before its end have ended by its start.
+    starts, ends = sorted(a for a, _, _ in known), sorted(b for _, b, _ in known)
     while at < len(places):
         last = at
         while last + 1 < len(places) and places[last + 1] == places[last] + 1 and labels[places[last + 1]] == labels[places[at]]:
             last += 1
-        start, end = words[places[at]][0], words[places[last]][1]
-        kind, at = KINDS[labels[places[at]] - 1], last + 1
-        own = text[start:end]
-        start, end = start + len(own) - len(own.lstrip("\"'<[{,;:|")), end - len(own) + len(own.rstrip("\"'>]}.,;:|!?"))
-        if start < end and PLAUSIBLE[kind](text[start:end]) and all(end <= a or start >= b for a, b, _ in known):
-            found.append((start, end, kind))
+        own, kind = words[places[at]:places[last] + 1], KINDS[labels[places[at]] - 1]
+        at = last + 1
+
+        def accepted(start: int, end: int) -> bool:
+            return start < end and bisect_left(starts, end) == bisect_right(ends, start) and PLAUSIBLE[kind](text[start:end])
+
+        whole = trimmed(text, own[0][0], own[-1][1])
+        found += [(*span, kind) for span in ([whole] if accepted(*whole) else list_items(text, own, accepted))]
     return found
 
 

@@ -64,3 +64,12 @@ def test_field_adds_loosely_written_numbers(spark):
     assert [(s.kind, rows[0][1][s.start:s.end]) for s in found[1].added] == [("phone", "(212) 555-0187")]
     assert [rows[4][1][s.start:s.end] for s in found[5].added] == ["646-555-0133"]
     assert not any(found[k].added or found[k].exact for k in (2, 3, 4))
+
+
+def test_every_number_of_a_list_is_found(spark):
+    # The numbers are made up for the test.
+    numbers = ["212-555-0142", "(415) 555-0199", "303.555.0175"]
+    texts = [between.join(numbers) for between in (", ", "\n", "; ", " ")] + ["+44 20 7946 0321, " + ", ".join(numbers)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), personal_data.train())
+    for r in found.collect():
+        assert [r.text[s.start:s.end] for s in r.personal.added] == numbers
