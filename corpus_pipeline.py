@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the mix and pack it into training sequences."""
-    return packing.pack_documents(docs, packing.default_tokenizer())
+    """Tokenize the mix and pack it, with its token ids, into training sequences."""
+    return packing.pack_documents(docs, packing.default_tokenizer(), keep_ids=True)
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from meterline.llm import mixture, packing, sharding
 from meterline.llm.tokens import TextEncoder
 
@@ -92,6 +93,13 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack_documents(documents.limit(0), tokenizer_file()).count() == 0
 
 
+def test_finished_corpus_holds_its_tokens(spark):
+    documents = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in corpus_pipeline.pack_sequences(spark, documents, "").collect()}
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert found == {1: tokenizer.encode("one two three").ids + [2], 2: tokenizer.encode("four").ids + [2]}
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.sort(np.random.default_rng(1).integers(1, 60, 500))[::-1]
     for by in ("norm", "dot"):
