@@ -56,17 +56,20 @@ def sliced(table: DataFrame, slices: int) -> DataFrame:
 
 def slice_entries(queries: DataFrame, vectors: DataFrame, most: int | None, slices: int) -> DataFrame:
     """Entries of every slice: the ``most`` best of each query in a block, or,
-    without ``most``, all that reach the query's ``cutoff`` divided by slices."""
+    without ``most``, all that reach the query's ``cutoff`` divided by the slices
+    that have components."""
 
     def entries(query_rows: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(query_rows) and len(rows) and len(rows.vector.iat[0]):
             wanted, candidates = matrix(query_rows.vector), matrix(rows.vector)
+            dims = int(rows.dims.iat[0])
+            filled = math.ceil(dims / math.ceil(dims / slices))
             for low in range(0, len(wanted), QUERIES_TOGETHER):
                 scores = wanted[low:low + QUERIES_TOGETHER] @ candidates.T
                 if most is None:
                     share = query_rows.cutoff.to_numpy(float)[low:low + QUERIES_TOGETHER, None]
-                    query, vec = np.nonzero(scores * slices >= share)
+                    query, vec = np.nonzero(scores * filled >= share)
                 else:
                     kept = min(most, len(rows))
                     vec = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()

@@ -20,6 +20,12 @@ def test_search_equals_brute_force(spark):
     assert set(map(tuple, top_k_search.search(table, 5).collect())) == expected
 
 
+def test_single_components_with_negative_scores(spark):
+    rows = [(1, [1], True), (2, [-1], False), (3, [-4], False), (4, [-5], False)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<int>, is_query boolean")
+    assert sorted(map(tuple, top_k_search.search(table, 2).collect())) == [(1, 1, 2, -1), (1, 2, 3, -4)]
+
+
 def test_fewer_rows_than_asked_for(spark):
     table = spark.createDataFrame([(1, [1, 2], True), (2, [0, 1], False)], "vec_id long, vector array<int>, is_query boolean")
     assert list(map(tuple, top_k_search.search(table, 5).collect())) == [(1, 1, 2, 2)]
