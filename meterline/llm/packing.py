@@ -14,7 +14,6 @@ side; a block leaves one badly filled sequence at most, out of thousands.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterline.llm import tables
 from meterline.llm.tokens import encoder
@@ -32,7 +30,7 @@ END_OF_TEXT = 2
 #: Pieces packed together.
 BLOCK_PIECES = 8192
 #: Ids that a task holds before it hands them on; those of one text stay together.
-IDS_TOGETHER = 1 << 20
+IDS_TOGETHER = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -88,78 +86,71 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, most_tokens: int) ->
     """Tokenize whole texts, end each with the end-of-text id, and cut those
     longer than ``most_tokens``; only a text's first piece is then shorter.
 
-    Returns ``doc_id, piece, start, length, ids``.  Null text counts as empty
-    and gives the end-of-text id alone.
+    Returns ``doc_id, piece, start, length, ids``, the ids as unsigned 32-bit
+    numbers, lowest byte first.  Null text counts as empty and gives the
+    end-of-text id alone.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def table(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(shared.value).encode, np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
             rows, held = [], 0
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = encode(text) + end
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                ids = encode(text.as_py()) + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % most_tokens or most_tokens, n + 1, most_tokens)]
-                for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, piece, start, stop - start, np.frombuffer(ids[4 * start:4 * stop], "<i4")))
+                rows += [(doc_id.as_py(), piece, start, stop - start, ids[4 * start:4 * stop])
+                         for piece, (start, stop) in enumerate(zip(cuts, cuts[1:]))]
                 held += n
                 if held >= IDS_TOGETHER:
                     yield table(rows)
                     rows, held = [], 0
             yield table(rows)
 
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [[]] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), tables.text_or_empty("text").alias("text"))
-    return texts.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids array<int>")
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (gapless from 0) to pieces with a
     ``length``.  Pieces that fill a sequence get one of their own; repeated
-    rows are packed as often as they occur."""
+    rows are packed as often as they occur.
+
+    Only numbers and lengths are packed; the pieces join their places after.
+    """
     pieces = tables.stage(pieces.withColumn("piece_no", F.monotonically_increasing_id()), "pieces")
     full = F.col("length") == capacity.tokens
     blocks = max(1, -(-pieces.filter(~full).count() // BLOCK_PIECES))
 
-    def fill(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), ("piece_no", "ascending")])
-        lengths = rows["length"].to_pandas()
-        sequence = best_fit(lengths.to_numpy(), capacity)
-        before = lengths.groupby(sequence).cumsum() - lengths
-        return (rows.select(columns[:-2])
-                .append_column("sequence_id", pa.array(key[0].as_py() * BLOCK_PIECES * 4 + sequence, pa.int64()))
-                .append_column("offset", pa.array(before, pa.int64())))
-
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    columns = schema.fieldNames()
+    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["length", "piece_no"], ascending=[False, True], ignore_index=True)
+        sequence = best_fit(rows.length.to_numpy(), capacity)
+        return pd.DataFrame({"placed_no": rows.piece_no, "sequence_id": key[0] * BLOCK_PIECES * 4 + sequence,
+                             "offset": rows.length.groupby(sequence).cumsum() - rows.length})
+
+    places = (pieces.filter(~full).select("piece_no", "length")
+              .groupBy(F.pmod(F.xxhash64("piece_no"), F.lit(blocks)).alias("block"))
+              .applyInPandas(fill, "placed_no long, sequence_id long, offset long"))
+    packed = pieces.filter(~full).join(places, F.col("piece_no") == F.col("placed_no")).drop("placed_no")
     # Full pieces get negative numbers, so that the two kinds never meet.
     alone = pieces.filter(full).withColumn("sequence_id", -1 - F.col("piece_no")).withColumn("offset", F.lit(0).cast("long"))
-    packed = (pieces.filter(~full).groupBy(F.pmod(F.xxhash64("piece_no"), F.lit(blocks)).alias("block"))
-              .applyInArrow(fill, schema))
     return alone.union(packed).drop("piece_no")
 
 
-@F.pandas_udf(T.LongType())
-def checksum(ids: pd.Series) -> pd.Series:
-    """CRC-32 of ids as unsigned 32-bit numbers, lowest byte first."""
-    return pd.Series([zlib.crc32(own.astype("<u4")) for own in ids], dtype="int64")
-
-
-def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: Capacity = Capacity(),
-                   keep_ids: bool = False) -> DataFrame:
-    """Tokenize and pack documents; one row for each piece.
-
-    The ids are packed with their pieces.  ``ids_crc32`` is taken from the
-    packed ids, which stay in the result if ``keep_ids`` is set.
-    """
+def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: Capacity = Capacity()) -> DataFrame:
+    """Tokenize and pack documents; one row for each piece, with its ids and
+    their checksum (CRC-32)."""
     with open(tokenizer_file, encoding="utf-8") as source:
         tokenizer_json = source.read()
     packed = pack(token_pieces(documents, tokenizer_json, capacity.tokens), capacity)
-    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"),
-                         *["ids"] * keep_ids, "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:

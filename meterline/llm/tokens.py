@@ -3,7 +3,8 @@
 The tokenizers handled here split a text into words before merging, and a
 space always belongs to the word that follows it.  So a text can be cut before
 every space that a word follows without changing its ids, and the ids of the
-pieces, kept by word, are joined.
+pieces, kept by word, are joined.  Added tokens of the tokenizer file, such as
+an end-of-text mark, are recognised inside texts before anything else.
 
 A tokenizer is given as the JSON text of a ``tokenizers`` file.  Its vocabulary
 is handed to ``tiktoken``, which gives the same ids in a fraction of the time.
@@ -19,7 +20,7 @@ from functools import lru_cache
 import tiktoken
 
 #: Words whose ids a process remembers at most.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 100_000
 
 BEFORE_WORD = re.compile(r"(?= \S)")
 
@@ -58,16 +59,34 @@ class WordIds(dict):
         return ids
 
 
+def added_ids(tokenizer_json: str) -> dict[str, bytes]:
+    """The tokens that a tokenizer file adds to its vocabulary, with their ids."""
+    added = json.loads(tokenizer_json)["added_tokens"]
+    if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return {t["content"]: array("I", [t["id"]]).tobytes() for t in added}
+
+
 class TextEncoder:
-    """Encodes whole texts; strings of special tokens in them are ordinary text."""
+    """Encodes whole texts, with the ids of added tokens that stand in them."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        self.added = added_ids(tokenizer_json)
+        # Of two that begin alike, the longer one counts.
+        self.marks = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
         encoding = tiktoken.Encoding("words", pat_str=WORD_PATTERN, special_tokens={},
                                      mergeable_ranks=vocabulary(tokenizer_json))
         self.first, self.following = WordIds(encoding, ""), WordIds(encoding, " ")
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit numbers."""
+        ids, at = [], 0
+        for mark in self.marks.finditer(text):
+            ids += [self.encode_plain(text[at:mark.start()]), self.added[mark[0]]]
+            at = mark.end()
+        return b"".join([*ids, self.encode_plain(text[at:])])
+
+    def encode_plain(self, text: str) -> bytes:
         first, *words = text.split(" ")
         ids = [self.following[w] for w in words]
         if None in ids:

@@ -21,7 +21,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm import tables
@@ -32,13 +32,32 @@ VECTOR_BLOCK = 16_384
 #: Queries scored at a time within a block.
 QUERIES_TOGETHER = 256
 
+#: Share of the product of two vectors' lengths by which a rounded score may be off.
+SLACK = 1e-12
+#: Scores are exact in floating point if that product stays below this.
+EXACT = 2.0 ** 52
+
 PAIRS = "dims int, query long, vec long"
 GRID = ["dims", "query_block", "vec_block"]
 
 
 def matrix(vectors: pd.Series) -> np.ndarray:
-    """Integer vectors as floats, which hold the sums of products exactly."""
-    return np.stack(vectors.to_numpy()).astype(np.float64)
+    return np.stack(vectors.to_numpy())
+
+
+def exact_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of two matrices of whole numbers.
+
+    Those of vectors too long for floating point are summed as integers; one
+    that needs more than 64 bits is an error.
+    """
+    scores = np.einsum("ij,ij->i", a, b)
+    wide = np.flatnonzero(np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1) >= EXACT)
+    scores[wide] = 0
+    scores = scores.astype(np.int64)
+    for i in wide:
+        scores[i] = sum(int(x) * int(y) for x, y in zip(a[i], b[i]))
+    return scores
 
 
 def in_blocks(table: DataFrame, own: str, other: str, own_blocks: int, other_blocks: int) -> DataFrame:
@@ -65,11 +84,13 @@ def slice_entries(queries: DataFrame, vectors: DataFrame, most: int | None, slic
             wanted, candidates = matrix(query_rows.vector), matrix(rows.vector)
             dims = int(rows.dims.iat[0])
             filled = math.ceil(dims / math.ceil(dims / slices))
+            slack = SLACK * np.linalg.norm(candidates, axis=1)
             for low in range(0, len(wanted), QUERIES_TOGETHER):
                 scores = wanted[low:low + QUERIES_TOGETHER] @ candidates.T
                 if most is None:
                     share = query_rows.cutoff.to_numpy(float)[low:low + QUERIES_TOGETHER, None]
-                    query, vec = np.nonzero(scores * filled >= share)
+                    length = np.linalg.norm(wanted[low:low + QUERIES_TOGETHER], axis=1)
+                    query, vec = np.nonzero(scores * filled >= share - np.abs(share) * SLACK - filled * np.outer(length, slack))
                 else:
                     kept = min(most, len(rows))
                     vec = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
@@ -91,15 +112,15 @@ def resolve(pairs: DataFrame, queries: DataFrame, vectors: DataFrame, query_bloc
         if not len(asked):
             return pd.DataFrame(columns=["dims", "query", "vec", "score"])
         of_query, of_vec = pd.Index(wanted.node).get_indexer(asked.node), pd.Index(rows.node).get_indexer(asked.vec)
-        query_matrix, vec_matrix, scores = matrix(wanted.vector), matrix(rows.vector), np.empty(len(asked))
+        query_matrix, vec_matrix, scores = matrix(wanted.vector), matrix(rows.vector), np.empty(len(asked), np.int64)
         for low in range(0, len(asked), 65_536):
             part = slice(low, low + 65_536)
-            scores[part] = np.einsum("ij,ij->i", query_matrix[of_query[part]], vec_matrix[of_vec[part]])
+            scores[part] = exact_scores(query_matrix[of_query[part]], vec_matrix[of_vec[part]])
         result = pd.DataFrame({"dims": rows.dims.iat[0], "query": asked.node.to_numpy(), "vec": asked.vec.astype("int64").to_numpy(),
-                               "score": scores.astype(np.int64)})
+                               "score": scores})
         return result.sort_values(["score", "vec"], ascending=[False, True]).groupby("query").head(most)
 
-    asked = pairs.select("dims", F.col("query").alias("node"), "vec", F.lit(None).cast("array<int>").alias("vector"),
+    asked = pairs.select("dims", F.col("query").alias("node"), "vec", F.lit(None).cast("array<double>").alias("vector"),
                          F.pmod(F.xxhash64("query"), F.lit(query_blocks)).alias("query_block"),
                          F.pmod(F.xxhash64("vec"), F.lit(vec_blocks)).alias("vec_block"))
     asked = asked.unionByName(queries.select("dims", "node", F.lit(None).cast("long").alias("vec"), "vector", "query_block", "vec_block"))
@@ -111,13 +132,13 @@ def resolve(pairs: DataFrame, queries: DataFrame, vectors: DataFrame, query_bloc
 def search(rows: DataFrame, k: int, slices: int = SLICES) -> DataFrame:
     """The k best other rows for each query row, by integer inner product.
 
-    ``rows`` has ``vec_id``, ``vector`` (array of int) and ``is_query``.
+    ``rows`` has ``vec_id``, ``vector`` (whole numbers as doubles) and ``is_query``.
     Returns ``query_id, rank, vec_id, score``; ties go to the smaller id.  Rows
     with a null id or vector take no part, repeated rows count once, and only
     vectors of the same length are compared.  Other columns are ignored.
     """
     most = k + 1  # a query's own vector is among the best found
-    rows = tables.stage(rows.filter("vec_id is not null and vector is not null")
+    rows = tables.stage(rows.withColumn("vector", F.col("vector").cast("array<double>")).filter("vec_id is not null and vector is not null")
                         .groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query"))
                         .withColumn("dims", F.size("vector")), "vectors")
     ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")))
@@ -149,6 +170,11 @@ def search(rows: DataFrame, k: int, slices: int = SLICES) -> DataFrame:
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def rounded_down(x: Column) -> Column:
+    """The next lower whole number as a double; large doubles are whole already."""
+    return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+
+
 def nearest_vectors(spark: SparkSession, folder: str, k: int = 5, every: int = 50) -> DataFrame:
     """The nearest other embeddings of every 50th one, exactly.
 
@@ -158,5 +184,5 @@ def nearest_vectors(spark: SparkSession, folder: str, k: int = 5, every: int = 5
     rows = tables.read(spark, folder, "embeddings")
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return search(rows.filter(F.col("embedding").isNotNull()).filter(usable).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int")).alias("vector"),
+        "vec_id", F.transform("embedding", lambda x: rounded_down(x.cast("double") * 256)).alias("vector"),
         (F.col("vec_id") % every == 0).alias("is_query")), k)

@@ -82,20 +82,20 @@ def test_words_encode_like_whole_texts():
 def test_packing_keeps_every_token_once(spark):
     texts = [(1, "one two three " * 900), (2, None), (3, ""), (4, "short"), (4, "short"), (None, "no id")]
     documents = spark.createDataFrame(texts, "doc_id long, text string")
-    found = packing.pack_documents(documents, tokenizer_file(), packing.Capacity(tokens=64), keep_ids=True).toPandas()
+    found = packing.pack_documents(documents, tokenizer_file(), packing.Capacity(tokens=64)).toPandas()
     for _, own in found.sort_values(["sequence_id", "offset"]).groupby("sequence_id"):
         assert own.offset.tolist() == (own.length.cumsum() - own.length).tolist() and own.length.sum() <= 64
     tokenizer = Tokenizer.from_file(tokenizer_file())
     pieces = found[found.doc_id == 1].sort_values("piece")
-    assert [i for ids in pieces.ids for i in ids] == tokenizer.encode(texts[0][1]).ids + [2]
-    assert all(zlib.crc32(np.array(ids, "<u4").tobytes()) == crc for ids, crc in zip(found.ids, found.ids_crc32))
+    assert np.frombuffer(b"".join(pieces.ids), "<u4").tolist() == tokenizer.encode(texts[0][1]).ids + [2]
+    assert all(zlib.crc32(ids) == crc for ids, crc in zip(found.ids, found.ids_crc32))
     assert (found.doc_id == 4).sum() == 2 and found.doc_id.isna().sum() == 1
     assert packing.pack_documents(documents.limit(0), tokenizer_file()).count() == 0
 
 
 def test_finished_corpus_holds_its_tokens(spark):
     documents = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
-    found = {r.doc_id: r.ids for r in corpus_pipeline.pack_sequences(spark, documents, "").collect()}
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in corpus_pipeline.pack_sequences(spark, documents, "").collect()}
     tokenizer = Tokenizer.from_file(tokenizer_file())
     assert found == {1: tokenizer.encode("one two three").ids + [2], 2: tokenizer.encode("four").ids + [2]}
 

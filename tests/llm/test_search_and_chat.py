@@ -26,6 +26,19 @@ def test_single_components_with_negative_scores(spark):
     assert sorted(map(tuple, top_k_search.search(table, 2).collect())) == [(1, 1, 2, -1), (1, 2, 3, -4)]
 
 
+def test_embeddings_of_any_size_are_scored_exactly(spark, scratch):
+    big = [[1e7, -3.0], [0.5, 1e7], [9_999_999.0, 7.25], [-1e7, 1.0], [0.25, 0.125]]
+    odd = [None, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
+    rows = [(50 * n, vector) for n, vector in enumerate(big)] + [(1000 + n, vector) for n, vector in enumerate(odd)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{scratch}/embeddings.parquet")
+    scaled = {k: [int(np.floor(x * 256)) for x in v] for k, v in rows[:5]}
+    expected = set()
+    for query, own in scaled.items():
+        others = sorted((-sum(x * y for x, y in zip(own, v)), k) for k, v in scaled.items() if k != query)
+        expected |= {(query, n, k, -s) for n, (s, k) in enumerate(others, 1)}
+    assert set(map(tuple, top_k_search.nearest_vectors(spark, scratch).collect())) == expected
+
+
 def test_fewer_rows_than_asked_for(spark):
     table = spark.createDataFrame([(1, [1, 2], True), (2, [0, 1], False)], "vec_id long, vector array<int>, is_query boolean")
     assert list(map(tuple, top_k_search.search(table, 5).collect())) == [(1, 1, 2, 2)]
