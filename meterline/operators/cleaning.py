@@ -134,18 +134,21 @@ def trip_value_columns(checked_later: bool = False) -> list[Column]:
     ]
 
 
-def conform_trips(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def conform_trips(values: DataFrame, keep: tuple[str, ...] = (),
+                  duration: T.DecimalType = MONEY) -> DataFrame:
     """Narrow trip values to the stored column types.
 
     Under ANSI mode a value that does not fit its stored type raises here, so
-    an oversized value fails the job instead of being stored as null.
+    an oversized value fails the job instead of being stored as null.  Trips
+    that are not stored take a ``duration`` type that holds any duration.
     """
     cols = []
     for c in TRIP_COLUMNS:
         if c in ("pickup_location", "dropoff_location"):
             cols.append(F.col(c).cast("int").alias(c))
-        elif c in ("trip_distance", "trip_duration_mins", "fare_amount",
-                   "tip_amount", "total_amount"):
+        elif c == "trip_duration_mins":
+            cols.append(F.col(c).cast(duration).alias(c))
+        elif c in ("trip_distance", "fare_amount", "tip_amount", "total_amount"):
             cols.append(F.col(c).cast(MONEY).alias(c))
         else:
             cols.append(F.col(c))

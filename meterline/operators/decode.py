@@ -18,13 +18,15 @@ from meterline.schemas import NUMERIC_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
 _TEXT_FIELDS = ("pickup_datetime", "dropoff_datetime")
 
-#: Text fields are parsed as variants, which remember the JSON type they had.
-_TYPED_RECORD = T.StructType([
-    T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else f.dataType)
-    for f in RECORD_SCHEMA.fields])
 _END_MARK = "end_of_message"
-_PARSE_SCHEMA = T.StructType([T.StructField("parts", T.ArrayType(
-    T.StructType(_TYPED_RECORD.fields + [T.StructField(_END_MARK, T.BooleanType())])))])
+
+
+def _parse_schema(text_type: T.DataType) -> T.StructType:
+    """The record, its text fields of the given type, and the end mark after it."""
+    fields = [T.StructField(f.name, text_type if f.name in _TEXT_FIELDS else f.dataType)
+              for f in RECORD_SCHEMA.fields]
+    return T.StructType([T.StructField("parts", T.ArrayType(
+        T.StructType([*fields, T.StructField(_END_MARK, T.BooleanType())])))])
 
 
 def _text_only(value: Column) -> Column:
@@ -38,9 +40,13 @@ def _finite(value: Column) -> Column:
 
 
 def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "msg_offset"),
-                    with_object_flag: bool = False) -> DataFrame:
+                    with_object_flag: bool = False, only_text: bool = True) -> DataFrame:
     """One row per message: the ``keep`` columns and the nine decoded fields.
 
+    With ``only_text``, text fields are parsed as variants, which remember
+    their JSON type, and one that held a number or an object is null.  Without
+    it they hold the JSON as text, which costs less.
+
     The value is parsed once against the fixed schema, as the first of two
     array elements.  Text after the record breaks the array or keeps the second
     element, an end mark, from its place, so only a value that is one JSON
@@ -51,14 +57,14 @@ def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "ms
     message is parsed exactly once however many rules later test its fields.
     """
     text = F.concat(F.lit('{"parts":['), F.col("msg_value").cast("string"), F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    parsed = evaluate_once(log, [*keep, "msg_value"], j=F.from_json(text, _PARSE_SCHEMA))
+    parsed = evaluate_once(log, [*keep, "msg_value"], j=F.from_json(text, _parse_schema(T.VariantType() if only_text else T.StringType())))
     parts = F.col("j")["parts"]
     record = F.get(parts, F.lit(0))
     is_object = F.coalesce((F.size(parts) == 2) & record.isNotNull() & F.get(parts, F.lit(1))[_END_MARK], F.lit(False))
     fields = []
     for name in RECORD_FIELDS:
         c = record[name]
-        if name in _TEXT_FIELDS:
+        if name in _TEXT_FIELDS and only_text:
             c = _text_only(c)
         elif name in NUMERIC_FIELDS:
             c = _finite(c)
@@ -77,3 +83,12 @@ def parse_times(decoded: DataFrame) -> DataFrame:
     return settle(decoded.select(
         "*", parse_trip_time(F.col("pickup_datetime")).alias("pickup_dt"),
         parse_trip_time(F.col("dropoff_datetime")).alias("dropoff_dt")))
+
+
+def decode_trips(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "msg_offset"),
+                 with_object_flag: bool = False) -> DataFrame:
+    """Decoded messages with their times parsed.
+
+    No number or object reads as a time, so the JSON type of times is not needed.
+    """
+    return parse_times(decode_messages(log, keep, with_object_flag, only_text=False))

@@ -55,11 +55,12 @@ def hourly_stats_values(trips: DataFrame, keys: list[str] | None = None,
     )
 
 
-def conform_hourly(values: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def conform_hourly(values: DataFrame, keys: list[str] | None = None,
+                   duration: T.DecimalType = MONEY) -> DataFrame:
     """Narrow hourly statistics to their stored types (raises on overflow)."""
     keys = keys or ["pickup_date", "pickup_hour"]
     types = {"avg_fare": MONEY, "avg_tip": MONEY, "avg_distance": MONEY,
-             "avg_duration_mins": MONEY, "total_revenue": REVENUE,
+             "avg_duration_mins": duration, "total_revenue": REVENUE,
              "avg_passengers": PASSENGERS}
     return values.select(*keys, "trip_count",
                          *[round_half_up(F.col(m), types[m]).alias(m) for m in _MEASURES])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterline.operators import analytics, metrics
 from meterline.operators.cleaning import conform_trips
 from meterline.plans.common import MESSAGE_KEYS, message_log, trip_values
-from meterline.schemas import MONEY
+from meterline.schemas import DURATION, MONEY
 
 
 def _trips(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -36,7 +36,7 @@ def hourly_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["pickup_date", "pickup_hour", "pickup_location"]
     trips = _trips(spark, data_dir).withColumn(
         "pickup_location", F.col("pickup_location").cast("int"))
-    stats = metrics.conform_hourly(metrics.hourly_stats_values(trips, keys), keys)
+    stats = metrics.conform_hourly(metrics.hourly_stats_values(trips, keys), keys, DURATION)
     return stats.select("pickup_date", "pickup_hour", "trip_count", "avg_fare", "avg_tip",
                         "avg_distance", "avg_duration_mins", "total_revenue",
                         "avg_passengers", "pickup_location")
@@ -62,7 +62,7 @@ def longest_trips_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     top = analytics.longest_trips(_trips(spark, data_dir, MESSAGE_KEYS), 20)
     return top.select("partition_id", "msg_offset",
                       F.col("trip_distance").cast(MONEY).alias("trip_distance"),
-                      F.col("trip_duration_mins").cast(MONEY).alias("trip_duration_mins"),
+                      F.col("trip_duration_mins").cast(DURATION).alias("trip_duration_mins"),
                       F.col("fare_amount").cast(MONEY).alias("fare_amount"), "pickup_dt")
 
 
@@ -99,7 +99,7 @@ def median_duration_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-percent Bernoulli sample of clean trips."""
     sample = analytics.trip_sample(_trips(spark, data_dir, MESSAGE_KEYS))
-    return conform_trips(sample, MESSAGE_KEYS)
+    return conform_trips(sample, MESSAGE_KEYS, DURATION)
 
 
 def od_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def negative_duration_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips whose dropoff is not after the pickup."""
     rows = analytics.negative_duration_trips(_trips(spark, data_dir, MESSAGE_KEYS))
     return rows.select(*MESSAGE_KEYS, "pickup_dt", "dropoff_dt",
-                       F.col("trip_duration_mins").cast(MONEY).alias("trip_duration_mins"))
+                       F.col("trip_duration_mins").cast(DURATION).alias("trip_duration_mins"))
 
 
 def message_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.cleaning import conform_trips, derive_trip_values
-from meterline.operators.decode import decode_messages, parse_times
+from meterline.operators.decode import decode_trips
+from meterline.schemas import DURATION
 from meterline.session import prepare_session
 from meterline.sources.message_log import read_log
 
@@ -27,7 +28,7 @@ def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_messages(log: DataFrame, keep: tuple[str, ...] = MESSAGE_KEYS,
                     with_object_flag: bool = False) -> DataFrame:
     """Decoded messages with parsed times."""
-    return parse_times(decode_messages(log, keep, with_object_flag))
+    return decode_trips(log, keep, with_object_flag)
 
 
 def trip_values(log: DataFrame, keep: tuple[str, ...] = MESSAGE_KEYS) -> DataFrame:
@@ -36,5 +37,6 @@ def trip_values(log: DataFrame, keep: tuple[str, ...] = MESSAGE_KEYS) -> DataFra
 
 
 def clean_trips(log: DataFrame, keep: tuple[str, ...] = MESSAGE_KEYS) -> DataFrame:
-    """Clean trips of a log, typed as stored, with the ``keep`` columns first."""
-    return conform_trips(trip_values(log, keep), keep)
+    """Clean trips of a log with the ``keep`` columns first, typed as stored but
+    for a duration of any length."""
+    return conform_trips(trip_values(log, keep), keep, DURATION)

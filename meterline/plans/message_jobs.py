@@ -50,7 +50,7 @@ def trip_validity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trips_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trip rows of the log, typed as stored, keyed by message."""
+    """Clean trip rows of the log, keyed by message."""
     return clean_trips(message_log(spark, data_dir))
 
 

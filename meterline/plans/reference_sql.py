@@ -33,12 +33,12 @@ def _time(field: str) -> str:
             f"THEN CAST(try_strptime(replace({t}, 'T', ' '), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END")
 
 
-def _round_mean(total_e10: str, count: str) -> str:
-    """Mean of a HUGEINT sum in 1e-10 units, half away from zero, as decimal(8,2)."""
+def _round_mean(total_e10: str, count: str, digits: int = 8) -> str:
+    """Mean of a HUGEINT sum in 1e-10 units, half away from zero, to 2 places."""
     n, m = f"({total_e10})", f"CAST({count} AS HUGEINT)"
     q = f"((2 * abs({n}) + {m} * 100000000) // (2 * {m} * 100000000))"
     return (f"CASE WHEN {m} > 0 THEN CAST(CAST(sign({n}) * {q} AS DECIMAL(18, 0)) * 0.01 "
-            f"AS DECIMAL(8, 2)) END")
+            f"AS DECIMAL({digits}, 2)) END")
 
 
 def _e10(expr: str) -> str:
@@ -134,25 +134,30 @@ SELECT partition_id, msg_offset, pickup_datetime, dropoff_datetime, passenger_co
   {", ".join(_NUMBERS)} FROM decoded
 """
 
-_HOURLY_MEASURES = f"""
+
+def _hourly_measures(duration_digits: int) -> str:
+    return f"""
   COUNT(*) AS trip_count,
   {_round_mean(f"SUM({_e10('fare_amount_exact')})", "COUNT(fare_amount_exact)")} AS avg_fare,
   {_round_mean(f"SUM({_e10('tip_amount_exact')})", "COUNT(tip_amount_exact)")} AS avg_tip,
   {_round_mean(f"SUM({_e10('trip_distance_exact')})", "COUNT(trip_distance_exact)")} AS avg_distance,
-  {_round_mean("SUM(CAST(trip_seconds AS HUGEINT)) * 10000000000", "COUNT(*) * 60")}
+  {_round_mean("SUM(CAST(trip_seconds AS HUGEINT)) * 10000000000", "COUNT(*) * 60", duration_digits)}
     AS avg_duration_mins,
   CAST(round(SUM(total_amount_exact), 2) AS DECIMAL(12, 2)) AS total_revenue,
   CAST({_round_mean(f"SUM({_e10('passenger_count')})", "COUNT(passenger_count)")}
     AS DECIMAL(4, 2)) AS avg_passengers
 """
 
+
+_HOURLY_MEASURES = _hourly_measures(8)
+
 HOURLY_TRIP_STATS_SQL = MESSAGES_CTE + f"""
 SELECT pickup_date, pickup_hour, {_HOURLY_MEASURES}
 FROM clean GROUP BY pickup_date, pickup_hour
 """
 
 HOURLY_LOCATION_STATS_SQL = MESSAGES_CTE + f"""
-SELECT pickup_date, pickup_hour, {_HOURLY_MEASURES}, pickup_location
+SELECT pickup_date, pickup_hour, {_hourly_measures(12)}, pickup_location
 FROM clean GROUP BY pickup_date, pickup_hour, pickup_location
 """
 
@@ -239,7 +244,7 @@ FROM clean GROUP BY pickup_hour
 
 LONGEST_TRIPS_TOP_K_SQL = MESSAGES_CTE + f"""
 SELECT partition_id, msg_offset, CAST(trip_distance AS DECIMAL(8, 2)) AS trip_distance,
-  CAST(duration AS DECIMAL(8, 2)) AS trip_duration_mins,
+  CAST(duration AS DECIMAL(12, 2)) AS trip_duration_mins,
   CAST(fare_amount AS DECIMAL(8, 2)) AS fare_amount, pickup_dt
 FROM (SELECT *, {_DURATION} AS duration FROM clean
       ORDER BY trip_distance DESC, partition_id, msg_offset LIMIT 20)

@@ -42,6 +42,8 @@ MESSAGE_LOG_SCHEMA = T.StructType([
 MONEY = T.DecimalType(8, 2)
 REVENUE = T.DecimalType(12, 2)
 PASSENGERS = T.DecimalType(4, 2)
+#: Minutes between any two times; the stored trip table holds only ``MONEY``.
+DURATION = T.DecimalType(12, 2)
 DAILY_REVENUE = T.DecimalType(22, 2)
 
 #: The twelve business columns of the stored trip table, in table order.

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from meterline.operators import metrics
 from meterline.operators.cleaning import conform_trips, derive_trip_values
-from meterline.operators.decode import decode_messages, parse_times
-from meterline.schemas import HOURLY_STAT_COLUMNS, MESSAGE_LOG_SCHEMA
+from meterline.operators.decode import decode_trips
+from meterline.schemas import DURATION, HOURLY_STAT_COLUMNS, MESSAGE_LOG_SCHEMA
 from meterline.session import prepare_session, shared_dir
 from meterline.sources.message_log import path_exists
 
@@ -49,10 +49,12 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
 
 
 def clean_trip_stream(messages: DataFrame) -> DataFrame:
-    """Clean trip rows of a message stream, keyed by message, typed as stored."""
-    values = derive_trip_values(parse_times(decode_messages(messages, MESSAGE_KEYS)),
-                                MESSAGE_KEYS)
-    return conform_trips(values, MESSAGE_KEYS)
+    """Clean trip rows of a message stream, keyed by message.
+
+    A trip of any duration has its place, so that no message stops the stream.
+    """
+    return conform_trips(derive_trip_values(decode_trips(messages, MESSAGE_KEYS), MESSAGE_KEYS),
+                         MESSAGE_KEYS, DURATION)
 
 
 def load_clean_trips(messages: DataFrame, out_path: str, checkpoint: str) -> None:
@@ -74,7 +76,7 @@ def hourly_stats_stream(messages: DataFrame) -> DataFrame:
     rounded means are derived from them, so the final table equals the batch
     result whatever the arrival order.
     """
-    values = derive_trip_values(parse_times(decode_messages(messages, ())))
+    values = derive_trip_values(decode_trips(messages, ()))
     return metrics.hourly_trip_stats(values)
 
 
@@ -133,7 +135,7 @@ def emit_hourly_with_watermark(messages: DataFrame, out_path: str, checkpoint: s
     A batch writes folders of its own and replaces them when it is repeated
     after a stop, so nothing is lost or written twice.
     """
-    values = (derive_trip_values(parse_times(decode_messages(messages, MESSAGE_KEYS)), MESSAGE_KEYS)
+    values = (derive_trip_values(decode_trips(messages, MESSAGE_KEYS), MESSAGE_KEYS)
               .withColumn("layout", trip_layout()))
 
     def place(batch: DataFrame, batch_id: int) -> None:

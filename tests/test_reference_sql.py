@@ -12,9 +12,6 @@ from meterline.plans import analytics_jobs, csv_jobs, load_jobs, message_jobs, s
 from meterline.plans.reference_sql import REFERENCE_SQL
 
 MODULES = (message_jobs, analytics_jobs, stored_jobs, csv_jobs, load_jobs)
-# Queries whose stored-type narrowing overflows on the larger scales by design
-# (a planted trip whose dropoff is years before its pickup).
-OVERFLOWING = {"hourly_location_stats"}
 
 
 def job(name):
@@ -63,12 +60,13 @@ def test_matches_reference_sql_at_larger_scale(spark, sf01, name):
     assert _rows(job(name)(spark, sf01).collect()) == _rows(con.sql(REFERENCE_SQL[name]).fetchall())
 
 
-def test_overflow_is_an_error(spark, sf01):
-    for name in OVERFLOWING:
-        with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
-            job(name)(spark, sf01).collect()
-    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
-        message_jobs.clean_trips_from_messages(spark, sf01).collect()
+def test_trips_of_any_duration_are_listed(spark, sf01):
+    """The log holds a trip whose dropoff is years before its pickup."""
+    longest = decimal.Decimal("-1563371.75")
+    for rows in (message_jobs.clean_trips_from_messages(spark, sf01),
+                 analytics_jobs.negative_duration_trips(spark, sf01)):
+        assert longest in {r[0] for r in rows.select("trip_duration_mins").distinct().collect()}
+    assert analytics_jobs.hourly_location_stats(spark, sf01).where("avg_duration_mins < -1000000").count() > 0
 
 
 ODD_QUERIES = ["stored_trip_duplicate_counts", "stored_trips_dedupe", "hourly_latest_run",
