@@ -48,6 +48,11 @@ def parse_number(text: Column) -> Column:
     return _trimmed_match(text, NUMBER_TEXT).try_cast("double")
 
 
+def parse_decimal(text: Column, digits: int, scale: int) -> Column:
+    """The exact value of a numeric cell as a decimal, or null."""
+    return _trimmed_match(text, NUMBER_TEXT).try_cast(f"decimal({digits},{scale})")
+
+
 def no_nan(value: Column) -> Column:
     """Turn a NaN double into null (Spark treats NaN as a value > 0)."""
     return F.nanvl(value, F.lit(None).cast("double"))

@@ -21,9 +21,10 @@ _TEXT_FIELDS = ("pickup_datetime", "dropoff_datetime")
 _END_MARK = "end_of_message"
 
 
-def _parse_schema(text_type: T.DataType) -> T.StructType:
+def _parse_schema(text_type: T.DataType, numbers_as_text: bool) -> T.StructType:
     """The record, its text fields of the given type, and the end mark after it."""
-    fields = [T.StructField(f.name, text_type if f.name in _TEXT_FIELDS else f.dataType)
+    fields = [T.StructField(f.name, text_type if f.name in _TEXT_FIELDS
+                            else T.StringType() if numbers_as_text else f.dataType)
               for f in RECORD_SCHEMA.fields]
     return T.StructType([T.StructField("parts", T.ArrayType(
         T.StructType([*fields, T.StructField(_END_MARK, T.BooleanType())])))])
@@ -40,12 +41,14 @@ def _finite(value: Column) -> Column:
 
 
 def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "msg_offset"),
-                    with_object_flag: bool = False, only_text: bool = True) -> DataFrame:
+                    with_object_flag: bool = False, only_text: bool = True,
+                    numbers_as_text: bool = False) -> DataFrame:
     """One row per message: the ``keep`` columns and the nine decoded fields.
 
     With ``only_text``, text fields are parsed as variants, which remember
     their JSON type, and one that held a number or an object is null.  Without
-    it they hold the JSON as text, which costs less.
+    it they hold the JSON as text, which costs less.  With ``numbers_as_text``
+    the other fields do so too, whatever their JSON type.
 
     The value is parsed once against the fixed schema, as the first of two
     array elements.  Text after the record breaks the array or keeps the second
@@ -57,7 +60,8 @@ def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "ms
     message is parsed exactly once however many rules later test its fields.
     """
     text = F.concat(F.lit('{"parts":['), F.col("msg_value").cast("string"), F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    parsed = evaluate_once(log, [*keep, "msg_value"], j=F.from_json(text, _parse_schema(T.VariantType() if only_text else T.StringType())))
+    parsed = evaluate_once(log, [*keep, "msg_value"], j=F.from_json(text, _parse_schema(
+        T.VariantType() if only_text else T.StringType(), numbers_as_text)))
     parts = F.col("j")["parts"]
     record = F.get(parts, F.lit(0))
     is_object = F.coalesce((F.size(parts) == 2) & record.isNotNull() & F.get(parts, F.lit(1))[_END_MARK], F.lit(False))
@@ -66,7 +70,7 @@ def decode_messages(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "ms
         c = record[name]
         if name in _TEXT_FIELDS and only_text:
             c = _text_only(c)
-        elif name in NUMERIC_FIELDS:
+        elif name in NUMERIC_FIELDS and not numbers_as_text:
             c = _finite(c)
         fields.append(F.when(is_object, c).alias(name))
     extra = [is_object.alias("is_object")] if with_object_flag else []
@@ -86,9 +90,9 @@ def parse_times(decoded: DataFrame) -> DataFrame:
 
 
 def decode_trips(log: DataFrame, keep: tuple[str, ...] = ("partition_id", "msg_offset"),
-                 with_object_flag: bool = False) -> DataFrame:
+                 with_object_flag: bool = False, numbers_as_text: bool = False) -> DataFrame:
     """Decoded messages with their times parsed.
 
     No number or object reads as a time, so the JSON type of times is not needed.
     """
-    return parse_times(decode_messages(log, keep, with_object_flag, only_text=False))
+    return parse_times(decode_messages(log, keep, with_object_flag, False, numbers_as_text))

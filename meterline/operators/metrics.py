@@ -16,38 +16,52 @@ from pyspark.sql import types as T
 from meterline.functions.rounding import exact, mean_half_up, round_half_up
 from meterline.schemas import DAILY_REVENUE, MONEY, PASSENGERS, REVENUE
 
+HOUR = ["pickup_date", "pickup_hour"]
 _WHOLE = T.DecimalType(20, 0)
+#: Whole seconds, or minutes of 2 places times 60.
+_SECONDS = T.DecimalType(22, 2)
 _MEASURES = ["avg_fare", "avg_tip", "avg_distance", "avg_duration_mins",
              "total_revenue", "avg_passengers"]
 
 
-def hourly_stats_values(trips: DataFrame, keys: list[str] | None = None,
-                        extra: list | tuple = ()) -> DataFrame:
-    """Hourly statistics as wide decimals, before narrowing to stored types.
+def hourly_sums(trips: DataFrame, keys: list[str] | None = None,
+                extra: list | tuple = ()) -> DataFrame:
+    """Exact sums and counts per pickup date and hour (or ``keys``).
 
     ``trips`` comes from :func:`meterline.operators.cleaning.derive_trip_values`.
-    Tips and totals that are null are skipped; with none left the value is
-    null.  ``extra`` aggregates (aliased columns) are computed in the same
-    pass and kept.
+    Sums of separate trips can be added up (:func:`add_sums`) before the
+    statistics are derived from them.  ``extra`` aggregates (aliased columns)
+    are computed in the same pass.
     """
-    keys = keys or ["pickup_date", "pickup_hour"]
-    sums = trips.groupBy(*keys).agg(
+    return trips.groupBy(*(keys or HOUR)).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("exact_fare").alias("fare_sum"), F.count("exact_fare").alias("fare_n"),
         F.sum("exact_tip").alias("tip_sum"), F.count("exact_tip").alias("tip_n"),
         F.sum("exact_distance").alias("dist_sum"), F.count("exact_distance").alias("dist_n"),
-        F.sum("trip_seconds").alias("sec_sum"),
+        F.sum("trip_seconds").alias("sec_sum"), F.count("trip_seconds").alias("sec_n"),
         F.sum("exact_total").alias("total_sum"),
         F.sum("passenger_count").alias("pax_sum"), F.count("passenger_count").alias("pax_n"),
         *extra,
     )
-    extra_names = sums.columns[len(sums.columns) - len(extra):]
+
+
+def add_sums(sums: DataFrame) -> DataFrame:
+    """Hourly sums with one row per date and hour."""
+    return sums.groupBy(*HOUR).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in HOUR])
+
+
+def stats_of_sums(sums: DataFrame, keys: list[str] | None = None,
+                  extra_names: list[str] | tuple = ()) -> DataFrame:
+    """Hourly statistics as wide decimals, before narrowing to stored types.
+
+    Tips and totals that are null are skipped; with none left the value is null.
+    """
     return sums.select(
-        *keys, "trip_count",
+        *(keys or HOUR), "trip_count",
         mean_half_up(F.col("fare_sum"), F.col("fare_n")).alias("avg_fare"),
         mean_half_up(F.col("tip_sum"), F.col("tip_n")).alias("avg_tip"),
         mean_half_up(F.col("dist_sum"), F.col("dist_n")).alias("avg_distance"),
-        mean_half_up(F.col("sec_sum").cast(_WHOLE), F.col("trip_count") * 60)
+        mean_half_up(F.col("sec_sum").cast(_SECONDS), F.col("sec_n") * 60)
         .alias("avg_duration_mins"),
         F.col("total_sum").try_cast(T.DecimalType(38, 2)).alias("total_revenue"),
         mean_half_up(F.col("pax_sum").cast(_WHOLE), F.col("pax_n")).alias("avg_passengers"),
@@ -55,6 +69,13 @@ def hourly_stats_values(trips: DataFrame, keys: list[str] | None = None,
     )
 
 
+def hourly_stats_values(trips: DataFrame, keys: list[str] | None = None,
+                        extra: list | tuple = ()) -> DataFrame:
+    """Hourly statistics of trips as wide decimals, with any ``extra`` aggregates."""
+    sums = hourly_sums(trips, keys, extra)
+    return stats_of_sums(sums, keys, sums.columns[len(sums.columns) - len(extra):])
+
+
 def conform_hourly(values: DataFrame, keys: list[str] | None = None,
                    duration: T.DecimalType = MONEY) -> DataFrame:
     """Narrow hourly statistics to their stored types (raises on overflow)."""

@@ -77,11 +77,12 @@ def refuse_bad_files(rows: DataFrame, landing: DataFrame) -> None:
         raise RefusedFileError(f"file {name} cannot be loaded: header is {status}")
 
 
-def mapped_rows(raw: DataFrame, layout: str) -> DataFrame:
+def mapped_rows(raw: DataFrame, layout: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw text rows of one layout under the nine canonical field names.
 
     ``raw`` holds one string column per header column plus ``source_file``
-    and ``line_no``.  Unmapped columns are dropped; a field without a source
+    and ``line_no``.  Unmapped columns are dropped, except those to ``keep``,
+    which are null where the layout lacks them; a field without a source
     column is null; an empty cell becomes null and other text is unchanged.
     Raises :class:`meterline.functions.headers.HeaderError` for an ambiguous
     header or one without pickup time or fare.
@@ -95,7 +96,8 @@ def mapped_rows(raw: DataFrame, layout: str) -> DataFrame:
             cells.append(F.when(c != "", c).alias(field))
         else:
             cells.append(F.lit(None).cast("string").alias(field))
-    return raw.select(*ROW_KEYS, F.lit(layout).alias("layout"), *cells)
+    kept = [(F.col(f"`{c}`") if c in raw.columns else F.lit(None)).cast("string").alias(f"raw_{c}") for c in keep]
+    return raw.select(*ROW_KEYS, F.lit(layout).alias("layout"), *cells, *kept)
 
 
 def read_csv_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:

@@ -8,10 +8,13 @@ import os
 import duckdb
 import pytest
 
-from meterline.plans import analytics_jobs, csv_jobs, load_jobs, message_jobs, stored_jobs
-from meterline.plans.reference_sql import REFERENCE_SQL
+from meterline.plans import analytics_jobs, csv_jobs, demand_jobs, load_jobs, message_jobs, stored_jobs
+from meterline.plans.demand_sql import DEMAND_SQL
+from meterline.plans import reference_sql
 
-MODULES = (message_jobs, analytics_jobs, stored_jobs, csv_jobs, load_jobs)
+REFERENCE_SQL = reference_sql.REFERENCE_SQL | DEMAND_SQL
+
+MODULES = (message_jobs, analytics_jobs, stored_jobs, csv_jobs, load_jobs, demand_jobs)
 
 
 def job(name):
@@ -73,7 +76,7 @@ ODD_QUERIES = ["stored_trip_duplicate_counts", "stored_trips_dedupe", "hourly_la
                "hourly_vs_trips_reconciliation", "daily_summary_all", "recent_trips",
                "hourly_lookup", "csv_repeated_rows", "raw_field_profile", "record_default_fill",
                "file_ingest_manifest", "csv_header_check", "rejection_counts_by_reason",
-               "hourly_trip_stats", "duplicate_messages", "top_pickup_locations_per_day"]
+               "hourly_trip_stats", "duplicate_messages", "top_pickup_locations_per_day", *DEMAND_SQL]
 
 
 @pytest.fixture(scope="module")
