@@ -105,17 +105,19 @@ def snapshot(log: DataFrame) -> DataFrame:
     and applied as a literal map, so the snapshot needs no join and a
     partition created later is excluded as well.
     """
-    bounds = (log.groupBy("topic", "partition_id")
-              .agg(F.max("msg_offset").alias("end")).collect())
-    if not bounds:
+    return up_to(log, log.groupBy("topic", "partition_id")
+                 .agg(F.max("msg_offset").alias("last_offset")).collect())
+
+
+def up_to(log: DataFrame, ends: list) -> DataFrame:
+    """The messages up to the ``last_offset`` of each listed topic partition."""
+    if not ends:
         return log.limit(0)
     pairs: list[Column] = []
-    for b in bounds:
-        key = f"{b['topic']}\u0000{b['partition_id']}"
-        pairs += [F.lit(key), F.lit(b["end"])]
-    ends = F.create_map(*pairs)
+    for end in ends:
+        pairs += [F.lit(f"{end['topic']}\u0000{end['partition_id']}"), F.lit(end["last_offset"])]
     key = F.concat_ws("\u0000", F.col("topic"), F.col("partition_id").cast("string"))
-    return log.where(F.col("msg_offset") <= F.element_at(ends, key))
+    return log.where(F.col("msg_offset") <= F.element_at(F.create_map(*pairs), key))
 
 
 def snapshot_read(log: DataFrame) -> DataFrame:
