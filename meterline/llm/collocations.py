@@ -36,9 +36,9 @@ BEST = 2000
 COVERED_PERCENT = 100
 
 #: Bytes of text hashed together.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 #: Fingerprints a task counts before it hands them on.
-COUNTED_TOGETHER = 2_000_000
+COUNTED_TOGETHER = 600_000
 #: Bits of a bitmap at most, and for each frequent fingerprint.
 MOST_BITS, BITS_EACH = 1 << 28, 32
 #: Parts that a frequent single word's phrases are spread over in a join.

@@ -4,10 +4,13 @@
 2. MinHash banding: a class gets one hash for each band of MinHash values, and
    only classes that share a band hash are candidates.  The numbers of bands
    and of rows in a band follow from the wanted recall at the threshold.
-3. Candidates that hang together are gathered and every pair of them is
-   verified on the full n-gram sets.  Large gatherings are cut into blocks and
-   spread as pairs of blocks, so a task holds two blocks at most.  Pairs are
-   counted where they are found and never become rows.
+3. Candidates are verified on the full n-gram sets.  Those that hang together
+   are gathered: a gathering that fits a block is compared as a whole, as is a
+   large one of close copies.  Where many texts hang together by weak links
+   only, as boilerplate makes them, just texts that share a band hash are
+   compared, each pair in the first band that it shares.  Larger groups are cut
+   into blocks and spread as pairs of blocks, so a task holds two blocks at
+   most.  Pairs are counted where they are found and never become rows.
 4. Verified links join the classes to groups.
 """
 
@@ -120,30 +123,53 @@ def least_linked(similar: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         label = lower
 
 
-def verify_links(documents: DataFrame, classes: DataFrame, gathered: DataFrame, id_column: str,
+def groups_to_compare(buckets: DataFrame, gathered: DataFrame) -> DataFrame:
+    """Groups whose members are compared with each other: ``node, group, band, n``.
+
+    A group is a gathering (``band`` -1) or, for a large gathering that has less
+    to compare that way, each of its buckets of one band hash.
+    """
+    sizes = gathered.groupBy("root").agg(F.count("*").alias("total"))
+    in_large = tables.stage(buckets.join(gathered.join(sizes.filter(F.col("total") > BLOCK), "root"), "node"), "large-gatherings")
+    # A text is sent once for each block that its group has.
+    apart = (in_large.groupBy("root", "total").agg(F.sum(F.ceil(F.col("n") / BLOCK)).alias("sent"))
+             .filter(F.col("sent") < F.col("total") * F.ceil(F.col("total") / BLOCK)).select("root"))
+    whole = gathered.join(apart, "root", "left_anti").join(sizes, "root")
+    return tables.stage(whole.select("node", F.col("root").alias("group"), F.lit(-1).alias("band"), F.col("total").alias("n"))
+                        .union(in_large.join(apart, "root", "left_semi").select("node", "bucket", "band", "n")), "groups")
+
+
+def first_shared(bands: np.ndarray, band: np.ndarray) -> np.ndarray:
+    """Which pairs share no band hash before the band that they are compared in."""
+    first = np.ones((len(bands), len(bands)), bool)
+    for number in range(band.max(initial=-1)):
+        own = bands[:, number]
+        first &= (own[:, None] != own[None, :]) | (band[:, None] <= number)
+    return first
+
+
+def verify_links(documents: DataFrame, classes: DataFrame, groups: DataFrame, id_column: str,
                  text_column: str, words: int, similarity: float) -> DataFrame:
     """Verify all candidate pairs: ``node, root, links, text_links`` for every
     class and block pair with links; ``root`` is a class it is connected to."""
-    sizes = gathered.groupBy("root").agg(F.count("*").alias("n"))
-    few = max(1, math.ceil(gathered.count() / BLOCK))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = (gathered.join(sizes, "root").withColumn("blocks", blocks).withColumn("block", block)
+    few = max(1, math.ceil(groups.count() / BLOCK))
+    placed = (groups.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              # Gatherings of one block share tasks; the others get a task for each pair of blocks.
-              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(few)))
-                          .otherwise(F.col("root")))
-              .select("node", "root", "block", (F.col("blocks") == 1).alias("small"), "task",
+              # Groups of one block share tasks; the others get a task for each pair of blocks.
+              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(few)))
+                          .otherwise(F.col("group")))
+              .select("node", "group", "band", "block", (F.col("blocks") == 1).alias("small"), "task",
                       F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
     def verify(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").sort_values("node", ignore_index=True)
+        rows = rows.drop_duplicates(["node", "group", "band"]).sort_values(["node", "group", "band"], ignore_index=True)
         sets = []
         for hashes, counts in gram_hashes(pa.array(rows.text, pa.string()), words):
             sets += [np.unique(x) for x in np.split(hashes, np.cumsum(counts)[:-1])]
         similar = similar_pairs(sets, similarity)
-        root, block, size = rows.root.to_numpy(), rows.block.to_numpy(), rows["size"].to_numpy()
-        similar &= root[:, None] == root[None, :]
+        group, band, block, size = (rows[c].to_numpy() for c in ("group", "band", "block", "size"))
+        similar &= (group[:, None] == group[None, :]) & (band[:, None] == band[None, :])
+        similar &= first_shared(np.stack(rows.bands), band)
         if key[2] != key[3]:  # pairs within a block are counted where it meets itself
             similar &= block[:, None] != block[None, :]
         linked = similar.any(axis=1)
@@ -153,9 +179,9 @@ def verify_links(documents: DataFrame, classes: DataFrame, gathered: DataFrame,
     texts = documents.select(F.col(id_column).cast("long").alias("of_id"),
                              tables.text_digest(text_column).alias("of_digest"),
                              tables.text_or_empty(text_column).alias("text"))
-    wanted = (gathered.select("node").join(classes.select("node", "size", "doc_id", "text_digest"), "node"))
+    wanted = groups.select("node").distinct().join(classes.select("node", "size", "doc_id", "text_digest", "bands"), "node")
     found = (texts.join(wanted, F.col("of_id").eqNullSafe(F.col("doc_id")) & (F.col("of_digest") == F.col("text_digest")))
-             .select("node", "size", "text"))
+             .select("node", "size", "bands", "text"))
     return (placed.join(found, "node").groupBy("small", "task", "low", "high")
             .applyInPandas(verify, "node long, root long, links long, text_links long"))
 
@@ -179,12 +205,15 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
         .select("digest", "node", "size", "first.*"), "classes")
     banded = classes.select("node", F.posexplode("bands").alias("band", "hash"))
     shared = banded.groupBy("band", "hash").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1")
-    stars = star_components(banded.join(shared, ["band", "hash"]).select(F.col("node").alias("a"), F.col("least").alias("b")))
+    buckets = tables.stage(banded.join(shared, ["band", "hash"])
+                           .select("node", "band", F.xxhash64("band", "hash").alias("bucket"), "least", "n"), "buckets")
+    stars = star_components(buckets.select(F.col("node").alias("a"), F.col("least").alias("b")))
     gathered = tables.stage(stars.union(stars.select("root", "root").distinct()), "gathered")
-    links = tables.stage(verify_links(documents, classes, gathered, id_column, text_column, words, similarity), "links")
-    groups = star_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    groups = groups_to_compare(buckets, gathered)
+    links = tables.stage(verify_links(documents, classes, groups, id_column, text_column, words, similarity), "links")
+    linked = star_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"), F.sum("text_links").alias("text_links"))
-    grouped = (classes.select("digest", "node", "size").join(groups, "node", "left").join(counted, "node", "left")
+    grouped = (classes.select("digest", "node", "size").join(linked, "node", "left").join(counted, "node", "left")
                .select("digest", "size", F.coalesce("root", "node").alias("root"),
                        F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("text_links", F.lit(0)).alias("text_links")))
     members = signed.select("doc_id", "text_digest", "digest", "row_no").join(grouped, "digest", "left")

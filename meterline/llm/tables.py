@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from meterline.session import new_work_dir, prepare_session
 
 
+#: Rows that Spark hands to Python at a time.  Texts can be long, and a worker
+#: holds a whole batch.
+BATCH_ROWS = 2000
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of a data folder."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return prepare_session(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

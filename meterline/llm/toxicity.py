@@ -38,10 +38,8 @@ TRAINING_DOCUMENTS = 10_000
 BEGINNINGS = (7, 6, 5, 4)
 #: Documents whose words are counted together before they are passed on.
 COUNTED_TOGETHER = 500
-#: Words or beginnings with a score of their own at most, those with most evidence first.
-SCORED_WORDS = 20_000
 #: Words whose scores a task remembers at most.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 #: Evidence a word needs, in standard errors of its log-odds.
 LEAST_EVIDENCE = 4.0
 #: Weight of the prior, in word occurrences.
@@ -130,8 +128,7 @@ def word_scores(counts: pd.DataFrame) -> dict[str, float]:
     odds = (np.log((toxic + prior) / (toxic.sum() + PRIOR_WEIGHT))
             - np.log((other + prior) / (other.sum() + PRIOR_WEIGHT)))
     evidence = np.abs(odds) / np.sqrt(1 / (toxic + prior) + 1 / (other + prior))
-    order = np.lexsort((counts.word.to_numpy(), -evidence))[:SCORED_WORDS]
-    return {counts.word.iat[i]: float(odds[i]) for i in order if evidence[i] >= LEAST_EVIDENCE}
+    return {counts.word.iat[i]: float(odds[i]) for i in np.flatnonzero(evidence >= LEAST_EVIDENCE)}
 
 
 def chance_decay(counts: pd.DataFrame, words: dict[str, float]) -> float:

@@ -1,6 +1,8 @@
 """Exact and near copies against brute force, on small invented texts."""
 
 import re
+from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -66,6 +68,46 @@ def test_a_large_group_is_verified_in_blocks(spark, monkeypatch):
         assert r.links == sum(len(sets[r.doc_id] & s) / len(sets[r.doc_id] | s) >= 0.8 for k, s in sets.items() if k != r.doc_id)
 
 
+def test_weak_links_do_not_multiply_the_work(spark, monkeypatch):
+    """Each text shares most of its n-grams with the next few, but hardly any with the rest."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    words = [f"v{i}" for i in range(2000)]
+    rows = [(k, " ".join(words[4 * k:4 * k + 60])) for k in range(400)]
+    sent, real = [], near_duplicates.verify_links
+
+    def count_sent(documents, classes, groups, *settings):
+        sent.append(groups.agg(F.sum(F.ceil(F.col("n") / 8))).first()[0])
+        assert groups.filter("band >= 0").count() > 0
+        return real(documents, classes, groups, *settings)
+
+    monkeypatch.setattr(near_duplicates, "verify_links", count_sent)
+    found = near_duplicates.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sent[0] < 400 * 20  # all pairs of blocks would take 400 * 50
+    sets = [grams(text) for _, text in rows]
+    for r in found:
+        near = range(max(0, r.doc_id - 9), min(400, r.doc_id + 10))
+        assert r.links == sum(len(sets[r.doc_id] & sets[k]) / len(sets[r.doc_id] | sets[k]) >= 0.8 for k in near if k != r.doc_id)
+
+
+def test_recall_of_similar_pairs_in_documents(spark, sf01):
+    """Links found, against a count of the n-grams that every two documents share."""
+    documents = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    sets = {r.doc_id: grams(r.text) for r in documents.collect()}
+    holders, shared = defaultdict(list), Counter()
+    for doc_id, own in sets.items():
+        for gram in own:
+            holders[gram].append(doc_id)
+    for ids in holders.values():
+        shared.update(combinations(sorted(ids), 2))
+    links = Counter()
+    for (a, b), n in shared.items():
+        if n / (len(sets[a]) + len(sets[b]) - n) >= 0.8:
+            links.update((a, b))
+    found = {r.doc_id: r.links for r in near_duplicates.join_similar(documents).collect()}
+    assert sum(links.values()) > 100 and all(found[k] <= links[k] for k in found)
+    assert sum(found.values()) >= 0.99 * sum(links.values())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates.mark_copies(none).count() == 0
