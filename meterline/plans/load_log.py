@@ -1,6 +1,6 @@
 """The load as a program: wait for the message log to fill, then load it once.
 
-    spark-submit -m meterline.plans.load_log LOG --trips T --hourly H --quarantine Q
+    python -m meterline.plans.load_log LOG --trips T --hourly H --quarantine Q
 
 Each location can also come from the environment: TRIP_LOG, TRIP_TABLE,
 HOURLY_TABLE and QUARANTINE.  The program prints which offsets it loaded and
