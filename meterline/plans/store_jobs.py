@@ -1,15 +1,17 @@
-"""Jobs that keep a trip store up to date.
+"""Jobs that keep a trip store or a log archive up to date.
 
-Every job works in a fresh store below the shared folder.
+Every job works in a fresh store or archive below the shared folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.plans import store_updates
+from meterline.plans import month_reload, store_updates
 from meterline.plans.common import message_log, table
+from meterline.plans.csv_jobs import scan_mapped
 from meterline.session import new_work_dir
+from meterline.sources import log_archive
 from meterline.sources.trip_store import TripStore
 
 
@@ -34,3 +36,18 @@ def stored_tables_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _new_store(spark, "repair")
     store_updates.adopt_tables(store, table(spark, data_dir, "stored_trips"), table(spark, data_dir, "stored_hourly"))
     return store_updates.repair_tables(store)
+
+
+def corrected_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored months that the CSV files cover; trips and revenue before and after."""
+    store = _new_store(spark, "months")
+    store_updates.adopt_tables(store, table(spark, data_dir, "stored_trips"), table(spark, data_dir, "stored_hourly"))
+    return month_reload.reload_months(store, scan_mapped(spark, data_dir))
+
+
+def message_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the log hour by hour, as a broker that deletes old messages requires; the archive."""
+    archive = new_work_dir(spark, "archive")
+    log_archive.archive_hour_by_hour(message_log(spark, data_dir), archive)
+    return log_archive.read_archive(spark, archive).select(
+        "topic", "partition_id", "msg_offset", "publish_time", "msg_value", "run_hour")

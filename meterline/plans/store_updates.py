@@ -26,16 +26,21 @@ RUN = ("run_hour timestamp_ntz, messages_read long, trips_stored long, quarantin
        "new_hours long, updated_hours long")
 
 
+def hourly_rows(sums: DataFrame, first_id: int = 0) -> DataFrame:
+    """The rows to store for hourly sums; a value too big for its column raises."""
+    hourly = metrics.stats_of_sums(sums).withColumn("pickup_location", F.lit(None).cast("int"))
+    conform.raise_on_violations(conform.violation_counts(hourly, "hourly_aggregates", conform.HOURLY_CHECKS))
+    rows = metrics.conform_hourly(hourly).withColumn("pickup_location", F.lit(None).cast("int"))
+    return conform.with_audit_columns(rows, first_id, conform.load_time(), HOURLY_COLUMNS)
+
+
 def write_hourly(store: TripStore, sums: DataFrame) -> dict:
     """Write the sums of all hours and the hourly rows that follow from them.
 
     Returns the changes to commit.  An hourly value too big for its column
     raises before anything is written.
     """
-    hourly = metrics.stats_of_sums(sums).withColumn("pickup_location", F.lit(None).cast("int"))
-    conform.raise_on_violations(conform.violation_counts(hourly, "hourly_aggregates", conform.HOURLY_CHECKS))
-    rows = metrics.conform_hourly(hourly).withColumn("pickup_location", F.lit(None).cast("int"))
-    rows = conform.with_audit_columns(rows, 0, conform.load_time(), HOURLY_COLUMNS)
+    rows = hourly_rows(sums)
     return {"hourly": store.write(rows, "hourly", "pickup_date"), "sums": store.write(sums, "sums")}
 
 

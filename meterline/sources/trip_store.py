@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,12 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()), T.StructField("msg_value", T.BinaryType()),
     T.StructField("reason", T.StringType())])
 
+#: CSV trips that could not be stored: where they come from, and the record as JSON.
+SET_ASIDE_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("record", T.BinaryType()), T.StructField("reason", T.StringType()),
+    T.StructField("file_month", T.StringType())])
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -37,6 +46,8 @@ class Commit:
 
     ``ends`` gives the last loaded offset of each log partition; messages
     published before ``loaded_until`` and up to that offset are loaded.
+    ``withdrawn`` lists the months whose trips in a folder count no longer, and
+    ``set_aside`` the folder of CSV trips set aside for each month.
     """
 
     number: int = 0
@@ -47,6 +58,8 @@ class Commit:
     next_id: int = 0
     loaded_until: str | None = None
     ends: list[tuple[str, int, int]] = field(default_factory=list)
+    withdrawn: dict[str, list[str]] = field(default_factory=dict)
+    set_aside: dict[str, str] = field(default_factory=dict)
 
 
 class CommitConflict(RuntimeError):
@@ -104,7 +117,28 @@ class TripStore:
 
     def trips(self, commit: Commit | None = None) -> DataFrame:
         """The stored trips; a filter on the pickup date reads its folders only."""
-        return self._read("trips", (commit or self.latest()).trips, STORED_TRIP_SCHEMA)
+        commit = commit or self.latest()
+        withdrawn = {folder: commit.withdrawn[folder] for folder in commit.trips if commit.withdrawn.get(folder)}
+        if not withdrawn:
+            return self._read("trips", commit.trips, STORED_TRIP_SCHEMA)
+        # The folder name is a partition column too, so withdrawn months are not even read.
+        load = T.StructField("load", T.StringType())
+        rows = self._read("trips", commit.trips, T.StructType([*STORED_TRIP_SCHEMA.fields, load]))
+
+        def counts(day: Column) -> Column:
+            gone = [(F.col("load") == folder.split("load=")[1]) & F.date_format(day, "yyyy-MM").isin(months)
+                    for folder, months in withdrawn.items()]
+            return ~F.coalesce(reduce(or_, gone), F.lit(False))
+
+        return _on_days(rows, counts).drop("load")
+
+    def trips_of_months(self, commit: Commit, months: list[str]) -> DataFrame:
+        """The stored trips picked up in the given months, such as ``2016-03``."""
+        return _on_days(self.trips(commit), lambda day: F.date_format(day, "yyyy-MM").isin(months))
+
+    def set_aside(self, commit: Commit | None = None) -> DataFrame:
+        """The CSV trips set aside by the latest edition of each month."""
+        return self._read("set_aside", list((commit or self.latest()).set_aside.values()), SET_ASIDE_SCHEMA)
 
     def quarantine(self, commit: Commit | None = None) -> DataFrame:
         """The messages set aside, each with its raw value and the reason."""
@@ -120,6 +154,16 @@ class TripStore:
         return self.spark.read.parquet(f"{self.root}/{commit.sums}") if commit.sums else None
 
 
+def _on_days(trips: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    """The trips whose pickup date is wanted.
+
+    The first filter prunes date folders.  Trips stored without their pickup
+    date are judged by their pickup time.
+    """
+    return (trips.where(F.col("pickup_date").isNull() | wanted(F.col("pickup_date")))
+            .where(F.col("pickup_date").isNotNull() | wanted(F.to_date("pickup_dt"))))
+
+
 def not_loaded(commit: Commit) -> Column:
     """True for the messages of a log that a store has not loaded.
 

@@ -8,13 +8,14 @@ import os
 import duckdb
 import pytest
 
-from meterline.plans import analytics_jobs, csv_jobs, demand_jobs, load_jobs, message_jobs, stored_jobs
+from meterline.plans import analytics_jobs, csv_jobs, demand_jobs, load_jobs, message_jobs, store_jobs, stored_jobs
 from meterline.plans.demand_sql import DEMAND_SQL
 from meterline.plans import reference_sql
+from meterline.plans.store_sql import STORE_SQL
 
-REFERENCE_SQL = reference_sql.REFERENCE_SQL | DEMAND_SQL
+REFERENCE_SQL = reference_sql.REFERENCE_SQL | DEMAND_SQL | STORE_SQL
 
-MODULES = (message_jobs, analytics_jobs, stored_jobs, csv_jobs, load_jobs, demand_jobs)
+MODULES = (message_jobs, analytics_jobs, stored_jobs, csv_jobs, load_jobs, demand_jobs, store_jobs)
 
 
 def job(name):
@@ -76,7 +77,7 @@ ODD_QUERIES = ["stored_trip_duplicate_counts", "stored_trips_dedupe", "hourly_la
                "hourly_vs_trips_reconciliation", "daily_summary_all", "recent_trips",
                "hourly_lookup", "csv_repeated_rows", "raw_field_profile", "record_default_fill",
                "file_ingest_manifest", "csv_header_check", "rejection_counts_by_reason",
-               "hourly_trip_stats", "duplicate_messages", "top_pickup_locations_per_day", *DEMAND_SQL]
+               "hourly_trip_stats", "duplicate_messages", "top_pickup_locations_per_day", *DEMAND_SQL, *STORE_SQL]
 
 
 @pytest.fixture(scope="module")
