@@ -6,6 +6,10 @@ compared with the one before.  If an output does not begin with the one before
 it, the template has rewritten history, and the conversation is flagged.  Two
 more renderings of the last turn, with different one-letter texts, show how
 much of its span is markup around the text.
+
+Long conversations are rendered that way in overlapping windows of turns, so the
+time grows in proportion to the turns.  The windows must add up to the output of
+the whole conversation; if they don't, every beginning of it is rendered.
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ from meterline.llm import tables
 #: (role, text) of each turn.
 Turns = list[tuple[str, str]]
 
+#: Turns rendered together, and how many of them the window before had as well.
+WINDOW, OVERLAP = 16, 2
+
 TURN, ROLE_END, TURN_END = "<|turn|>", "\n", "<|end|>\n"
 
 #: Where the control strings of common chat templates would start.
@@ -56,9 +63,11 @@ def shared_length(a: str, b: str) -> int:
     return low
 
 
-def locate_turns(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, bool, list[tuple[int, int, int, int]]]:
-    """Render step by step: the whole output, whether history was rewritten,
-    and for each turn the spans of the turn and of its text."""
+Located = tuple[str, bool, list[tuple[int, int, int, int]]]
+
+
+def render_beginnings(turns: Turns, template: Callable[[Turns], str]) -> Located:
+    """Locate turns by rendering every beginning of the conversation."""
     output, rewritten, spans = "", False, []
     for n, (role, _) in enumerate(turns, 1):
         before, output = output, template(turns[:n])
@@ -71,6 +80,41 @@ def locate_turns(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, b
     return output, rewritten, spans
 
 
+def render_windows(turns: Turns, template: Callable[[Turns], str]) -> Located | None:
+    """Locate turns window by window; None if the windows do not make up the whole output.
+
+    A window's first turn may carry what opens a conversation, so its place
+    comes from the window before.  Beginnings of 16, 32, 64, ... turns are
+    rendered too, to find history that is rewritten only on the way.
+    """
+    output, spans = template(turns), []
+    while len(spans) < len(turns):
+        first = max(len(spans) - OVERLAP, 0)
+        try:
+            text, rewritten, local = render_beginnings(turns[first:first + WINDOW], template)
+        except Exception:  # some templates refuse turns that do not open a conversation
+            return None
+        for n, (start, end, *inner) in enumerate(local[first > 0:], first + (first > 0)):
+            at = spans[n - 1][1] if n else 0
+            if rewritten or output[at:at + end - start] != text[start:end]:
+                return None
+            if n == len(spans):
+                spans.append((at, at + end - start, *(place + at - start for place in inner)))
+    size = WINDOW
+    while size < len(turns):
+        if template(turns[:size]) != output[:spans[size - 1][1]]:
+            return None
+        size *= 2
+    return (output, False, spans) if spans[-1][1] == len(output) else None
+
+
+def locate_turns(turns: Turns, template: Callable[[Turns], str]) -> Located:
+    """Render step by step: the whole output, whether history was rewritten,
+    and for each turn the spans of the turn and of its text."""
+    found = render_windows(turns, template) if len(turns) > WINDOW else None
+    return found or render_beginnings(turns, template)
+
+
 def format_conversations(rows: DataFrame, template: Callable[[Turns], str] = plain_template,
                          trained_role: str = "assistant") -> DataFrame:
     """One formatted text for each conversation, with the spans of its turns.
@@ -79,6 +123,8 @@ def format_conversations(rows: DataFrame, template: Callable[[Turns], str] = pla
     whose text belongs to the loss mask.  Null text and roles count as empty,
     null turns come first, and rows that share a turn are ordered by role and
     text.  A conversation is read whole, one at a time, in a sorted stream.
+    It must fit a task; its time grows with the square of its turns only if the
+    template rewrites history or needs more than a window of it.
     If ``history_rewritten`` is set, the spans of earlier turns may not hold.
     """
     ordered = (rows.select(F.col("conv_id").cast("long").alias("conv_id"), "turn",

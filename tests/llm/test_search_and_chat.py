@@ -72,3 +72,43 @@ def test_a_template_that_rewrites_history_is_detected():
 
     assert chat_format.locate_turns([("a", "one"), ("b", "two")], only_last_answer)[1]
     assert not chat_format.locate_turns([("a", "one"), ("b", "two")], chat_format.plain_template)[1]
+
+
+def test_long_conversations_are_rendered_in_proportion_to_their_turns():
+    """Windows give what rendering every beginning gives, for less."""
+    def counted(turns):
+        counted.turns += len(turns)
+        return "<s>" + chat_format.plain_template(turns)
+
+    costs = []
+    for size in (17, 400, 800):
+        # Made-up chat turns, some empty, some alike.
+        turns = [("user" if n % 2 == 0 else "assistant", "<|end|>" * (n % 3) + "x" * (n % 7)) for n in range(size)]
+        counted.turns = 0
+        found = chat_format.locate_turns(turns, counted)
+        costs.append(counted.turns)
+        assert found == chat_format.render_beginnings(turns, counted)
+        assert [chat_format.unescape(found[0][a:b]) for _, _, a, b in found[2]] == [text for _, text in turns]
+    assert costs[2] < 2.2 * costs[1]
+
+
+def test_templates_that_windows_do_not_suit_are_rendered_whole():
+    turns = [("user" if n % 3 else "assistant", f"text {n}") for n in range(70)]
+
+    def forgets(turns):  # rewrites what lies 40 turns back
+        return "".join(f"{text if n > len(turns) - 40 else '...'};" for n, (_, text) in enumerate(turns))
+
+    def once(turns):  # rewrites history for a while only
+        return "".join(f"{text.upper() if 30 < len(turns) < 40 else text};" for _, text in turns)
+
+    def numbers(turns):
+        return "".join(f"{n} {text};" for n, (_, text) in enumerate(turns))
+
+    def strict(turns):
+        if turns[0][0] != "assistant":
+            raise ValueError("the assistant must begin")
+        return chat_format.plain_template(turns)
+
+    for template, rewritten in ((forgets, True), (once, True), (numbers, False), (strict, False)):
+        found = chat_format.locate_turns(turns, template)
+        assert found == chat_format.render_beginnings(turns, template) and found[1] == rewritten
