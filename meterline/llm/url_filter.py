@@ -1,8 +1,8 @@
 """URL filter: host and path rules, and a weighted vocabulary for the rest.
 
 An Aho-Corasick automaton finds every vocabulary term in a URL in one pass.  A
-term counts only between boundaries, so ``win`` is not found in ``window``.  A
-URL is blocked when the weights of its distinct terms reach the limit: one
+term counts only between boundaries, so ``win`` is not found in ``window``; a
+plural ``s`` may follow it.  A URL is blocked when the weights of its distinct terms reach the limit: one
 strict term is enough, soft terms need company.
 """
 
@@ -39,12 +39,22 @@ RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
-#: Terms that block a URL by themselves.
-STRICT_TERMS = ("casino", "escort", "gambling", "hentai", "malware", "nude", "phishing", "porn", "porno", "sex", "viagra",
-                "warez", "xxx")
-#: Terms that block a URL only together.
-SOFT_TERMS = ("adult", "ads", "bet", "bonus", "cheap", "clicks", "coupon", "crack", "dating", "farm", "free", "jackpot",
-              "keygen", "loan", "pills", "poker", "promo", "spam", "torrent", "track", "tracker", "win", "winner")
+#: Terms that block a URL by themselves: sexual content, gambling, malicious or pirated software, medicine spam.
+STRICT_TERMS = (
+    "bdsm", "camgirl", "escort", "fetish", "hentai", "milf", "nude", "porn", "porno", "sex", "sexcam", "xxx",
+    "baccarat", "casino", "gambling", "sportsbook",
+    "botnet", "cracked", "keygen", "malware", "phishing", "ransomware", "spyware", "warez",
+    "cialis", "levitra", "viagra")
+#: Terms that block a URL only together, as each also stands in harmless addresses.
+SOFT_TERMS = (
+    "adult", "dating", "erotic", "girl", "hookup", "hot", "lingerie", "naked", "sexy", "singles", "strip", "webcam",
+    "bet", "betting", "bingo", "bonus", "jackpot", "lottery", "odds", "poker", "roulette", "slot", "spin", "wager",
+    "win", "winner",
+    "crack", "download", "hack", "nulled", "patch", "proxy", "serial", "torrent", "unlock",
+    "diet", "drug", "pharmacy", "pill", "steroid",
+    "ad", "affiliate", "banner", "cash", "cheap", "click", "clickbait", "coupon", "credit", "crypto", "deal", "discount",
+    "doorway", "earn", "farm", "free", "giveaway", "loan", "money", "payday", "popup", "prize", "promo", "replica", "spam",
+    "sponsor", "track", "tracker", "traffic")
 #: Distinct soft terms that block a URL.
 SOFT_LIMIT = 2
 
@@ -81,7 +91,8 @@ def vocabulary_hits(strict: tuple[str, ...], soft: tuple[str, ...]):
             for url in urls.str.lower():
                 found = set()
                 for last, (word, is_strict) in terms.iter(url):
-                    around = url[last - len(word):last - len(word) + 1] if last >= len(word) else "", url[last + 1:last + 2]
+                    after = last + 1 + url.startswith("s", last + 1)
+                    around = url[last - len(word):last - len(word) + 1] if last >= len(word) else "", url[after:after + 1]
                     if LETTERS_AND_DIGITS.isdisjoint(around):
                         found.add((word, is_strict))
                 n_strict = sum(s for _, s in found)
