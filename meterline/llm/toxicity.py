@@ -92,6 +92,12 @@ def maximal_segments(hits: list[tuple[int, float]], gap_cost: float = GAP_COST)
     return [(start, end, high - low) for low, high, start, end, _ in found]
 
 
+def lower_case(text: str) -> str:
+    """Lower case that keeps every character's place, as some letters would become two."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join(c.lower()[0] for c in text)
+
+
 def entries(word: str) -> list[str]:
     """The entries that can score a word, most specific first."""
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)]
@@ -172,7 +178,7 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
             for start in range(0, len(batch), COUNTED_TOGETHER):
                 part, seen = batch.iloc[start:start + COUNTED_TOGETHER], {True: Counter(), False: Counter()}
                 for text, is_toxic in zip(part.text, part.is_toxic):
-                    seen[bool(is_toxic)].update(e for w in set(WORD.findall(text.lower())) for e in entries(w))
+                    seen[bool(is_toxic)].update(e for w in set(WORD.findall(lower_case(text))) for e in entries(w))
                 yield pd.DataFrame([(w, seen[True][w], seen[False][w]) for w in seen[True] | seen[False]],
                                    columns=["word", "toxic", "other"])
 
@@ -191,7 +197,7 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         for batch in batches:
             rows = []
             for text, is_toxic in zip(batch.text, batch.is_toxic):
-                found = WORD.findall(text.lower())
+                found = WORD.findall(lower_case(text))
                 segments = maximal_segments(scored_hits(found, known))
                 rows.append((max(1, len(found)), [s for _, _, s in segments], bool(is_toxic)))
             yield pd.DataFrame(rows, columns=["n_words", "segments", "is_toxic"])
@@ -209,7 +215,7 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def toxic_passages(text: str, model: ToxicityModel, known: WordScores) -> list[tuple[int, int, float]]:
     """The significant passages of a text: start, end (code points), significance."""
-    lowered = text.lower()
+    lowered = lower_case(text)
     words = WORD.findall(lowered)
     found = [(start, end, significance(score, len(words), model.decay, model.log_k))
              for start, end, score in maximal_segments(scored_hits(words, known))]
