@@ -36,6 +36,11 @@ dial [phone:+44 20 7946 0321] from abroad
 the line [phone:+1 (503) 555-0111] was busy
 ask for Ann at [phone:1-800-555-0100] today
 tel. [phone:(617) 555-0123], second floor
+send a text to [phone:408 555 0126] or ring twice
+mobile [phone:312 555 0190]
+reach Kim on [phone:619 555 0143] most days
+le bureau est au [phone:02 55 50 01 77] le matin
+numéro [phone:04 55 50 01 36], demandez Luc
 write to [email:jo.doe@mail.example.com] with questions
 mail [email:sales@example.org] or visit us
 contact [email:a_b-c+x@news.example.net], please
@@ -68,6 +73,11 @@ chapter 1 2 3 4 5 and so on
 a @ sign or an @name is no address
 isbn 978-3-16-148410-0 is a book
 serial 555-0142-7781-22 on the back
+locker 7731-2204-56 is empty
+file 5519-20-3348 was moved
+pages 12 14 18 22 and 31 are missing
+bins 02 17 33 48 05 are empty
+sizes 120 200 3500 and 410 420 1900 were tried
 """
 
 MARKED = re.compile(r"\[(%s):([^\]]*)\]" % "|".join(KINDS))
@@ -125,10 +135,10 @@ def word_shape(word: str) -> tuple[str, ...]:
     """Features of a word: its pattern of character kinds, and its digits."""
     if word.isalpha():
         return ("letters",)
-    pattern = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", word))[:12]
+    pattern = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", word))
     groups = [len(g) for g in re.findall(r"[0-9]+", word)]
     return ("pattern " + pattern.rstrip(",;:!?"), "bare " + re.sub(r"[^a9@+]", "", pattern),
-            "digits " + str(min(sum(groups), 20)), "groups " + "-".join(str(min(g, 9)) for g in groups[:5]))
+            "digits " + str(min(sum(groups), 20)), "groups " + "-".join(map(str, groups)))
 
 
 @dataclass(frozen=True)
@@ -255,8 +265,10 @@ PLAUSIBLE = {"email": lambda t: "@" in t and "." in t, "ip": is_ip, "card": is_c
              "phone": lambda t: 10 <= len(NO_DIGITS.sub("", t)) <= 15}
 
 
-#: Words that one item of a list spans at most.
-ITEM_WORDS = 16
+#: Digits that an item of several words has at most (a card's).
+ITEM_DIGITS = 19
+#: Words that an item spans at most: single digits with a mark between them.
+ITEM_WORDS = 2 * ITEM_DIGITS - 1
 
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
@@ -274,10 +286,15 @@ def list_items(text: str, words: list[tuple[int, int]], accepted: Callable[[int,
     breaks = [0]  # before each word, the number of separators so far
     for (_, end), (start, _) in zip(words, words[1:]):
         breaks.append(breaks[-1] + (text[end - 1] in ",;|" or "\n" in text[end:start]))
+    digits, lowest = [0], 0  # digits before each word, and the first word that an item can start from
+    for start, end in words:
+        digits.append(digits[-1] + len(NO_DIGITS.sub("", text[start:end])))
     best: list[tuple[tuple[int, int, int], int, tuple[int, int] | None]] = [((0, 0, 0), 0, None)]
     for stop in range(1, len(words) + 1):
         choices = [(best[stop - 1][0], stop - 1, None)]
-        for first in range(max(0, stop - ITEM_WORDS), stop):
+        while lowest < stop - 1 and (digits[stop] - digits[lowest] > ITEM_DIGITS or stop - lowest > ITEM_WORDS):
+            lowest += 1
+        for first in range(lowest, stop):
             span = trimmed(text, words[first][0], words[stop - 1][1])
             if accepted(*span):
                 covered, crossed, items = best[first][0]
