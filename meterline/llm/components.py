@@ -15,7 +15,8 @@ def star_components(edges: DataFrame) -> DataFrame:
     every node but the roots.  Each round hangs all neighbours of a node, first
     the larger and then the smaller ones, below its least neighbour, which
     leaves one star for each component after few rounds.  Only sums over the
-    edges reach the driver.
+    edges reach the driver; the joins are merged, as compressed edges look small
+    enough to broadcast when they are not.
     """
     edges = tables.stage(edges.filter("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "edges")
@@ -23,10 +24,10 @@ def star_components(edges: DataFrame) -> DataFrame:
     while now != before:
         both = edges.union(edges.select("root", "node")).toDF("u", "v")
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        hung = both.filter("v > u").join(least, "u").select(F.col("v").alias("node"), F.col("m").alias("root")).distinct()
+        hung = both.filter("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("node"), F.col("m").alias("root")).distinct()
         least = hung.groupBy("node").agg(F.min("root").alias("m"))
         edges = tables.stage(
-            hung.join(least, "node").filter("root != m").select(F.col("root").alias("node"), F.col("m").alias("root"))
+            hung.join(least.hint("merge"), "node").filter("root != m").select(F.col("root").alias("node"), F.col("m").alias("root"))
             .union(least.select("node", "m")).distinct(), "edges")
         before, now = now, fingerprint(edges)
     return edges

@@ -12,6 +12,9 @@
    into blocks and spread as pairs of blocks, so a task holds two blocks at
    most.  Pairs are counted where they are found and never become rows.
 4. Verified links join the classes to groups.
+
+All joins are merged.  Spark takes compressed files and exploded arrays for much
+smaller than they are and would gather such tables in the driver's memory.
 """
 
 from __future__ import annotations
@@ -130,11 +133,13 @@ def groups_to_compare(buckets: DataFrame, gathered: DataFrame) -> DataFrame:
     to compare that way, each of its buckets of one band hash.
     """
     sizes = gathered.groupBy("root").agg(F.count("*").alias("total"))
-    in_large = tables.stage(buckets.join(gathered.join(sizes.filter(F.col("total") > BLOCK), "root"), "node"), "large-gatherings")
+    in_large = tables.stage(buckets.join(
+        gathered.join(sizes.filter(F.col("total") > BLOCK).hint("merge"), "root").hint("merge"), "node"), "large-gatherings")
     # A text is sent once for each block that its group has.
     apart = (in_large.groupBy("root", "total").agg(F.sum(F.ceil(F.col("n") / BLOCK)).alias("sent"))
-             .filter(F.col("sent") < F.col("total") * F.ceil(F.col("total") / BLOCK)).select("root"))
-    whole = gathered.join(apart, "root", "left_anti").join(sizes, "root")
+             .filter(F.col("sent") < F.col("total") * F.ceil(F.col("total") / BLOCK)).select("root")
+             .hint("merge"))
+    whole = gathered.join(apart, "root", "left_anti").join(sizes.hint("merge"), "root")
     return tables.stage(whole.select("node", F.col("root").alias("group"), F.lit(-1).alias("band"), F.col("total").alias("n"))
                         .union(in_large.join(apart, "root", "left_semi").select("node", "bucket", "band", "n")), "groups")
 
@@ -179,10 +184,10 @@ def verify_links(documents: DataFrame, classes: DataFrame, groups: DataFrame, id
     texts = documents.select(F.col(id_column).cast("long").alias("of_id"),
                              tables.text_digest(text_column).alias("of_digest"),
                              tables.text_or_empty(text_column).alias("text"))
-    wanted = groups.select("node").distinct().join(classes.select("node", "size", "doc_id", "text_digest", "bands"), "node")
-    found = (texts.join(wanted, F.col("of_id").eqNullSafe(F.col("doc_id")) & (F.col("of_digest") == F.col("text_digest")))
+    wanted = groups.select("node").distinct().join(classes.select("node", "size", "doc_id", "text_digest", "bands").hint("merge"), "node")
+    found = (texts.join(wanted.hint("merge"), F.col("of_id").eqNullSafe(F.col("doc_id")) & (F.col("of_digest") == F.col("text_digest")))
              .select("node", "size", "bands", "text"))
-    return (placed.join(found, "node").groupBy("small", "task", "low", "high")
+    return (placed.join(found.hint("merge"), "node").groupBy("small", "task", "low", "high")
             .applyInPandas(verify, "node long, root long, links long, text_links long"))
 
 
@@ -205,7 +210,7 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
         .select("digest", "node", "size", "first.*"), "classes")
     banded = classes.select("node", F.posexplode("bands").alias("band", "hash"))
     shared = banded.groupBy("band", "hash").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1")
-    buckets = tables.stage(banded.join(shared, ["band", "hash"])
+    buckets = tables.stage(banded.join(shared.hint("merge"), ["band", "hash"])
                            .select("node", "band", F.xxhash64("band", "hash").alias("bucket"), "least", "n"), "buckets")
     stars = star_components(buckets.select(F.col("node").alias("a"), F.col("least").alias("b")))
     gathered = tables.stage(stars.union(stars.select("root", "root").distinct()), "gathered")
@@ -213,13 +218,14 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     links = tables.stage(verify_links(documents, classes, groups, id_column, text_column, words, similarity), "links")
     linked = star_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("node").agg(F.sum("links").alias("links"), F.sum("text_links").alias("text_links"))
-    grouped = (classes.select("digest", "node", "size").join(linked, "node", "left").join(counted, "node", "left")
+    grouped = (classes.select("digest", "node", "size").join(linked.hint("merge"), "node", "left")
+               .join(counted.hint("merge"), "node", "left")
                .select("digest", "size", F.coalesce("root", "node").alias("root"),
                        F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("text_links", F.lit(0)).alias("text_links")))
-    members = signed.select("doc_id", "text_digest", "digest", "row_no").join(grouped, "digest", "left")
+    members = signed.select("doc_id", "text_digest", "digest", "row_no").join(grouped.hint("merge"), "digest", "left")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")
     first = (members.filter("size > 1 or links > 0").groupBy("root").agg(F.min(order).alias("first")))
-    return (members.join(first, "root", "left")
+    return (members.join(first.hint("merge"), "root", "left")
             .select("doc_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
                     (F.coalesce("links", F.lit(0)) + F.coalesce("size", F.lit(1)) - 1).alias("links"),
                     F.coalesce("text_links", F.lit(0)).alias("text_links"),

@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from meterline.llm import exact_duplicates, near_duplicates
+from meterline.llm import exact_duplicates, near_duplicates, tables
 from meterline.llm.components import star_components
 
 SCHEMA = "doc_id long, text string, run string, digest string"
@@ -89,6 +89,21 @@ def test_weak_links_do_not_multiply_the_work(spark, monkeypatch):
         assert r.links == sum(len(sets[r.doc_id] & sets[k]) / len(sets[r.doc_id] | sets[k]) >= 0.8 for k in near if k != r.doc_id)
 
 
+def test_no_joined_table_is_gathered_in_the_driver(spark, monkeypatch):
+    """Files this small would be broadcast, like larger ones whose size Spark takes for small."""
+    plans, real = {}, tables.stage
+
+    def keep_plan(table, name):
+        plans[name] = table._jdf.queryExecution().executedPlan().toString()
+        return real(table, name)
+
+    monkeypatch.setattr(tables, "stage", keep_plan)
+    found = near_duplicates.join_similar(spark.createDataFrame(ROWS, SCHEMA))
+    plans["result"] = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plans["buckets"]
+    assert [name for name, plan in plans.items() if "Broadcast" in plan] == []
+
+
 def test_recall_of_similar_pairs_in_documents(spark, sf01):
     """Links found, against a count of the n-grams that every two documents share."""
     documents = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
