@@ -44,12 +44,17 @@ def read_landed_rows(spark: SparkSession, folder: str, schema: T.StructType,
 
 def next_offset(spark: SparkSession, log_path: str, batch_id: int) -> int:
     """The offset after those of all batches before ``batch_id``; a batch that
-    is published again after a stop gets the same offsets as before."""
-    if not path_exists(spark, log_path):
-        return 0
-    earlier = spark.read.schema("msg_offset bigint, batch bigint").parquet(log_path).where(F.col("batch") < batch_id)
-    last = earlier.agg(F.max("msg_offset")).first()[0]
-    return 0 if last is None else last + 1
+    is published again after a stop gets the same offsets as before.
+
+    Offsets grow from batch to batch, so only the last batch that published
+    anything is read, however long the log is."""
+    for earlier in range(batch_id - 1, -1, -1):
+        folder = f"{log_path}/batch={earlier}"
+        if path_exists(spark, folder):
+            last = spark.read.schema("msg_offset bigint").parquet(folder).agg(F.max("msg_offset")).first()[0]
+            if last is not None:
+                return last + 1
+    return 0
 
 
 def publish_batches(rows: DataFrame, layout: str, landing: DataFrame, log_path: str,

@@ -124,3 +124,16 @@ def test_csv_load_stores_every_clean_trip_or_nothing(spark, sf001, sf01, scratch
     with pytest.raises(ConstraintError):  # the larger files hold durations beyond their column
         csv_jobs.load_csv(spark, sf01, f"{scratch}/refused_trips", f"{scratch}/refused_hourly")
     assert not stored_tables.table_exists(spark, f"{scratch}/refused_trips")
+
+
+def test_offsets_continue_after_the_last_batch_that_published(spark, scratch):
+    log = f"{scratch}/layout=zone"
+    # Made up for the test: an old batch that cannot be read, as it need not be.
+    os.makedirs(f"{log}/batch=0")
+    with open(f"{log}/batch=0/part-0.parquet", "w") as broken:
+        broken.write("not a Parquet file")
+    spark.range(5, 9).toDF("msg_offset").write.parquet(f"{log}/batch=1")
+    spark.range(0).toDF("msg_offset").write.parquet(f"{log}/batch=2")
+    assert csv_ingest.next_offset(spark, log, 3) == 9
+    assert csv_ingest.next_offset(spark, log, 2) == 9
+    assert csv_ingest.next_offset(spark, log, 0) == 0
